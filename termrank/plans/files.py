@@ -204,3 +204,19 @@ def search_files(spark: SparkSession, folder: str, query_id: int | None = None)
 def batch_search_answers(spark: SparkSession, folder: str, reqs: DataFrame) -> DataFrame:
     return answer_requests(unstopped_index(spark, folder), stop_lists(spark, folder), reqs,
                            request_weights(spark, folder, reqs))
+
+
+def stage_text_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write stages 1-3 of the standing index as text into a new folder and read them back.
+
+    Returns ``stage, doc_id, term, value`` as read; it equals the built stages value for value.
+    """
+    from termrank.session import fresh_dir
+    from termrank.sources import stages as st
+
+    out = fresh_dir(spark, "stage-text")
+    index = main_index(spark, folder)
+    paths = {s: f"{out}/stage{s}" for s in (1, 2, 3)}
+    for s, path in paths.items():
+        st.write_stage(index, path, s)
+    return st.read_stage_files(spark, paths)
