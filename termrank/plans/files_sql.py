@@ -101,14 +101,9 @@ FROM ranked r JOIN reqs q USING (query_id)
 WHERE r.rank <= greatest(coalesce(q.k, 5), 0)
 """
 
-# Every request with its own stop list: one index per list actually used (NULL or unknown: none).
-BATCH_SEARCH_FILES = FILE_INDEX_CTES + r"""
-, known AS (SELECT DISTINCT list_name FROM stop_lines),
-req AS (
-    SELECT r.query_id, coalesce(k.list_name, '') AS lst, greatest(coalesce(r.k, 5), 0) AS k,
-           coalesce(r.weighted, false) AS weighted
-    FROM reqs r LEFT JOIN known k ON r.stop_list = k.list_name
-), used AS (SELECT DISTINCT lst FROM req),
+# One index per stop list named in ``req(query_id, lst, k, weighted)``; lst '' means no list.
+LIST_INDEX_CTES = r"""
+, used AS (SELECT DISTINCT lst FROM req),
 entries AS (SELECT DISTINCT list_name AS lst, line AS term FROM stop_lines),
 lkept AS (
     SELECT u.lst, t.doc_id, t.term FROM tokens t CROSS JOIN used u
@@ -119,19 +114,41 @@ lval AS (
     SELECT lst, doc_id, term, (1 + ln(tf)) * ln((SELECT n FROM n)::DOUBLE / df) AS tfidf
     FROM ltf JOIN ldf USING (lst, term)
 ), lnorm AS (SELECT lst, doc_id, sqrt(sum(tfidf * tfidf)) AS norm FROM lval GROUP BY ALL),
-lidx AS (SELECT lst, doc_id, term, tfidf / nullif(norm, 0) AS weight FROM lval JOIN lnorm USING (lst, doc_id)),
-qw AS (
+lidx AS (SELECT lst, doc_id, term, tfidf / nullif(norm, 0) AS weight FROM lval JOIN lnorm USING (lst, doc_id))
+"""
+
+# Per-request weights of the verbatim query lines, for ``req``.
+REQUEST_WEIGHT_CTES = r"""
+, qw AS (
     SELECT l.query_id, r.lst, r.k, l.term,
            CASE WHEN any_value(r.weighted) THEN count(*) ELSE 1 END::BIGINT AS query_weight
     FROM qlines l JOIN req r USING (query_id) GROUP BY l.query_id, r.lst, r.k, l.term
-), scores AS (
-    SELECT q.query_id, q.k, i.doc_id, sum(i.weight * q.query_weight) AS score
+)
+"""
+
+# Scores and rankings of ``qw(query_id, lst, k, term, query_weight)`` against ``lidx``.
+LIST_RANKING_CTES = r"""
+, scores AS (
+    SELECT q.query_id, q.lst, q.k, i.doc_id, sum(i.weight * q.query_weight) AS score
     FROM qw q JOIN lidx i ON i.lst = q.lst AND i.term = q.term
-    GROUP BY q.query_id, q.k, i.doc_id
+    GROUP BY q.query_id, q.lst, q.k, i.doc_id
     HAVING sum(i.weight * q.query_weight) IS NOT NULL AND sum(i.weight * q.query_weight) <> 0
 ), ranked AS (
-    SELECT query_id, k, (row_number() OVER (PARTITION BY query_id ORDER BY round(score, 12) DESC, doc_id))::INTEGER AS rank,
+    SELECT query_id, lst, k,
+           (row_number() OVER (PARTITION BY query_id, lst ORDER BY round(score, 12) DESC, doc_id))::INTEGER AS rank,
            doc_id, score FROM scores
 )
-SELECT query_id, rank, doc_id, score FROM ranked WHERE rank <= k
 """
+
+# Requests with their own stop list (NULL or unknown: none), k and weighting.
+OWN_LIST_REQUEST_CTES = r"""
+, known AS (SELECT DISTINCT list_name FROM stop_lines),
+req AS (
+    SELECT r.query_id, coalesce(k.list_name, '') AS lst, greatest(coalesce(r.k, 5), 0) AS k,
+           coalesce(r.weighted, false) AS weighted
+    FROM reqs r LEFT JOIN known k ON r.stop_list = k.list_name
+)
+"""
+
+BATCH_SEARCH_FILES = (FILE_INDEX_CTES + OWN_LIST_REQUEST_CTES + LIST_INDEX_CTES + REQUEST_WEIGHT_CTES
+                      + LIST_RANKING_CTES + "SELECT query_id, rank, doc_id, score FROM ranked WHERE rank <= k")

@@ -2,7 +2,9 @@
 
 import pytest
 
-from termrank.plans import documents, documents_sql, files, files_sql
+from termrank.plans import (
+    documents, documents_sql, files, files_sql, reports, reports_sql, requests, requests_sql, stored, stored_sql,
+)
 from tests.oracle import assert_same_rows, data_dir
 
 CASES = [
@@ -28,10 +30,20 @@ CASES = [
     (documents.build_index_documents, documents_sql.BUILD_INDEX_DOCUMENTS),
     (documents.search_documents, documents_sql.SEARCH_DOCUMENTS),
 ]
+CASES += [(getattr(stored, n), getattr(stored_sql, n.upper())) for n in (
+    "read_stage_lines", "quarantine_stage_lines", "validate_stored_index", "resume_from_counts",
+    "resume_from_tfidf", "query_stored_index", "resume_ranking_from_scores")]
+CASES += [(getattr(reports, n), getattr(reports_sql, n.upper())) for n in (
+    "corpus_vocabulary_summary", "top_terms_by_df", "document_keywords", "stopword_hit_rate", "empty_documents",
+    "zero_norm_documents", "duplicate_text_groups", "listing_reconciliation", "base_name_collisions",
+    "at_sign_terms", "document_profiles")]
+CASES += [(getattr(requests, n), getattr(requests_sql, n.upper())) for n in (
+    "query_term_diagnostics", "empty_result_queries", "client_query_stats", "identical_query_groups",
+    "stoplist_ranking_overlap", "free_text_query_search")]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,sql", CASES, ids=[f"{c[0].__module__.rsplit('.', 1)[-1]}.{c[0].__name__}" for c in CASES])
 def test_job_matches_reference_sql(spark, scale, job, sql):
     folder = data_dir(scale)
     assert_same_rows(job(spark, folder), folder, sql)
