@@ -7,8 +7,8 @@ without any of the jobs' physical choices. DuckDB's ``log`` is base 10, so
 ``ln`` is used; ``nullif`` turns a zero norm into a NULL weight.
 """
 
-# The file corpus, its tokens, the sw_main stop list and the standing index.
-FILE_INDEX_CTES = r"""
+# The file corpus as documents (cdocs) and text segments (cseg).
+FILE_CORPUS_CTES = r"""
 WITH docs AS (
     SELECT path, name AS doc_id FROM file_listing
     WHERE path = '/data/corpus/' || name AND strpos(name, '/') = 0
@@ -17,9 +17,18 @@ WITH docs AS (
     SELECT path, "offset", any_value(line) AS line FROM text_lines GROUP BY path, "offset"
 ), seg AS (
     SELECT d.doc_id, l."offset", l.line FROM lines l JOIN docs d USING (path)
-), tokens AS (
+), cdocs AS (
+    SELECT doc_id FROM docs
+), cseg AS (
+    SELECT doc_id, line FROM seg
+)
+"""
+
+# Tokens, the sw_main stop list and the index of the corpus in cdocs/cseg; requests and query lines.
+INDEX_CTES = r"""
+, tokens AS (
     SELECT doc_id, unnest(regexp_extract_all(replace(lower(line), '--', ' '), '[a-z](?:[^ \t\n\r\f]*[a-z])?')) AS term
-    FROM seg
+    FROM cseg
 ), stop AS (
     SELECT DISTINCT line AS term FROM stop_lines WHERE list_name = 'sw_main'
 ), kept AS (
@@ -27,7 +36,7 @@ WITH docs AS (
 ), tf AS (
     SELECT doc_id, term, count(*)::BIGINT AS tf FROM kept GROUP BY doc_id, term
 ), n AS (
-    SELECT count(*)::BIGINT AS n FROM docs
+    SELECT count(*)::BIGINT AS n FROM cdocs
 ), dfs AS (
     SELECT term, count(*)::BIGINT AS df FROM tf GROUP BY term
 ), tfidf AS (
@@ -45,6 +54,8 @@ WITH docs AS (
 )
 """
 
+FILE_INDEX_CTES = FILE_CORPUS_CTES + INDEX_CTES
+
 READ_CORPUS_FILES = FILE_INDEX_CTES + r"""
 SELECT d.doc_id, coalesce(string_agg(s.line, chr(10) ORDER BY s."offset"), '') AS text
 FROM docs d LEFT JOIN seg s USING (doc_id) GROUP BY d.doc_id

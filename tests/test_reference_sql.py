@@ -3,7 +3,7 @@
 import pytest
 
 from termrank.plans import (
-    documents, documents_sql, files, files_sql, reports, reports_sql, requests, requests_sql, stored, stored_sql,
+    changes, changes_sql, documents, documents_sql, files, files_sql, reports, reports_sql, requests, requests_sql, stored, stored_sql,
 )
 from tests.oracle import assert_same_rows, data_dir
 
@@ -40,6 +40,8 @@ CASES += [(getattr(reports, n), getattr(reports_sql, n.upper())) for n in (
 CASES += [(getattr(requests, n), getattr(requests_sql, n.upper())) for n in (
     "query_term_diagnostics", "empty_result_queries", "client_query_stats", "identical_query_groups",
     "stoplist_ranking_overlap", "free_text_query_search")]
+CASES += [(getattr(changes, n), getattr(changes_sql, n.upper())) for n in (
+    "apply_corpus_changes", "index_changed_corpus", "changed_corpus_search")]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
