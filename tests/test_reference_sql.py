@@ -3,7 +3,8 @@
 import pytest
 
 from termrank.plans import (
-    changes, changes_sql, documents, documents_sql, files, files_sql, reports, reports_sql, requests, requests_sql, stored, stored_sql,
+    changes, changes_sql, documents, documents_sql, files, files_sql, reports, reports_sql, requests, requests_sql, similarity, similarity_sql,
+    stored, stored_sql,
 )
 from tests.oracle import assert_same_rows, data_dir
 
@@ -42,6 +43,8 @@ CASES += [(getattr(requests, n), getattr(requests_sql, n.upper())) for n in (
     "stoplist_ranking_overlap", "free_text_query_search")]
 CASES += [(getattr(changes, n), getattr(changes_sql, n.upper())) for n in (
     "apply_corpus_changes", "index_changed_corpus", "changed_corpus_search")]
+CASES += [(getattr(similarity, n), getattr(similarity_sql, n.upper())) for n in (
+    "more_like_this", "similar_document_pairs", "near_duplicate_documents")]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
