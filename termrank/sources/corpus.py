@@ -42,8 +42,13 @@ def listed_documents(listing: DataFrame, root: str = CORPUS_ROOT) -> DataFrame:
 
 
 def delivered_lines(lines: DataFrame) -> DataFrame:
-    """Lines with repeated deliveries removed: one row per ``path, offset``."""
-    return lines.dropDuplicates(["path", "offset"])
+    """Lines with repeated deliveries removed: one row per ``path, offset``.
+
+    A line delivered twice is an exact copy of the same row, so a distinct over
+    the whole row is the same as one per ``path, offset``; it runs as a hash
+    aggregate (no sort) with a map-side step that drops copies within a task.
+    """
+    return lines.select("path", "offset", "line").distinct()
 
 
 def file_corpus(listing: DataFrame, lines: DataFrame, root: str = CORPUS_ROOT) -> Corpus:
@@ -94,22 +99,22 @@ def document_sizes(corpus: Corpus) -> DataFrame:
 def read_corpus_folder(spark: SparkSession, folder: str) -> Corpus:
     """A corpus straight from a folder of text files, one document per top-level file.
 
-    Files are found by the file reader, which skips names starting with ``_`` or
-    ``.``; files in subfolders are left out. Zero-byte files are documents too:
-    they come from the binary-file listing (content is not read), while the text
-    comes from the line reader. Document ids are the decoded base names.
+    Files are found by Spark's file index, which skips names starting with
+    ``_`` or ``.``; files in subfolders are left out. The document list comes
+    from the index's file listing (which the driver holds for any scan), so
+    zero-byte files, for which the readers return no row, are documents too.
+    The text comes from the line reader. Document ids are the decoded base names.
     """
     root = folder.rstrip("/")
-    listing = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-        .select(F.col("path").alias("_uri"))
-    )
+    reader = spark.read.option("recursiveFileLookup", "true")
+    uris = reader.text(root).inputFiles()
+    listing = spark.createDataFrame([(u,) for u in uris], "_uri string")
     docs = _top_level(listing, root).select("_uri", _base_name(F.col("_uri")).alias("doc_id"))
-    lines = (
-        spark.read.option("recursiveFileLookup", "true").text(root)
-        .select(F.col("_metadata.file_path").alias("_uri"), F.col("value").alias("text"))
-    )
-    segments = lines.join(docs, "_uri").select("doc_id", F.lit(None).cast("bigint").alias("offset"), "text")
+    lines = reader.text(root).select(F.col("_metadata.file_path").alias("_uri"), F.col("value").alias("text"))
+    # The listing and the reader spell URIs differently; top-level base names are unique, so join on those.
+    named = _top_level(lines, root).select(_base_name(F.col("_uri")).alias("doc_id"), "text")
+    segments = named.join(docs.select("doc_id"), "doc_id").select(
+        "doc_id", F.lit(None).cast("bigint").alias("offset"), "text")
     return Corpus(checked_documents(docs.select("doc_id")), segments)
 
 
@@ -118,7 +123,7 @@ def read_corpus_texts(spark: SparkSession, folder: str) -> DataFrame:
     root = folder.rstrip("/")
     corpus = read_corpus_folder(spark, folder)
     whole = (
-        spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(root)
+        spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
         .select(F.col("_metadata.file_path").alias("_uri"), F.col("value").alias("text"))
     )
     named = _top_level(whole, root).select(_base_name(F.col("_uri")).alias("doc_id"), "text")
