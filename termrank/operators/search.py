@@ -21,7 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termrank.functions.ranking import DEFAULT_K, effective_k, ranking_order
-from termrank.operators.index import Corpus, build_index
+from termrank.operators.index import (
+    Corpus, document_frequency, document_norms, n_docs_value, remove_stopwords, term_frequency, tfidf, tokenize,
+)
 from termrank.operators.ordering import positions
 
 # Number of buckets a hot group (one query matching very many documents) is
@@ -141,7 +143,40 @@ def query_index(index: DataFrame, query: DataFrame | Iterable[str], k: int = DEF
     return top_k(score_documents(match_query(index, weights)), k)
 
 
+def score_values(values: DataFrame, query: DataFrame, keys: Sequence[str] = (),
+                 norms: DataFrame | None = None) -> DataFrame:
+    """Stage 4 straight from TF-IDF rows: ``[keys...,] doc_id, score`` with ``score = sum(tfidf * qw) / norm``.
+
+    The norm covers all of a document's terms (an aggregate over all rows), but
+    only the rows of query terms are matched, summed and divided by it, so the
+    full weight table is never built or shuffled. Equal to ``score_documents``
+    over the normalized index up to rounding in the last bits.
+    """
+    if norms is None:
+        norms = document_norms(values)
+    sums = values.select("doc_id", "term", "tfidf").join(query, "term").groupBy(*keys, "doc_id").agg(
+        F.sum(F.col("tfidf") * F.col("query_weight")).alias("_sum"))
+    scored = sums.join(norms, "doc_id").select(*keys, "doc_id", F.try_divide(F.col("_sum"), F.col("norm")).alias("score"))
+    return scored.filter(F.col("score").isNotNull() & (F.col("score") != 0))
+
+
+def corpus_values(corpus: Corpus, stopwords: DataFrame | None) -> DataFrame:
+    """TF-IDF rows (``doc_id, term, tf, df, tfidf``) of a corpus with a stop list removed."""
+    tokens = tokenize(corpus)
+    if stopwords is not None:
+        tokens = remove_stopwords(tokens, stopwords)
+    counts = term_frequency(tokens)
+    return tfidf(counts, document_frequency(counts), n_docs_value(corpus))
+
+
 def search(corpus: Corpus, stopwords: DataFrame | None, query: DataFrame | Iterable[str],
            k: int = DEFAULT_K, weighted: bool = False) -> DataFrame:
-    """The whole run: build the index of ``corpus`` without ``stopwords`` and answer ``query``."""
-    return query_index(build_index(corpus, stopwords), query, k, weighted)
+    """The whole run for one query: ``rank, doc_id, score`` of the top k documents of ``corpus``.
+
+    Scores equal those of ``query_index(build_index(corpus, stopwords), ...)``;
+    the plan differs: see ``score_values``.
+    """
+    if not isinstance(query, DataFrame):
+        query = term_frame(corpus.documents.sparkSession, query)
+    weights = query_weights(query.select("term"), weighted)
+    return top_k(score_values(corpus_values(corpus, stopwords), weights), k)

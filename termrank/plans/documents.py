@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termrank.operators.index import Corpus, build_index, n_docs_value, remove_stopwords, term_frequency, tokenize
-from termrank.operators.search import query_index, term_frame
+from termrank.operators.search import search, term_frame
 from termrank.sources.tables import read_table, spread
 
 # Stop list used with the documents table: twenty common English words.
@@ -49,5 +49,4 @@ def build_index_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The five documents that best match the standing query: ``rank, doc_id, score``."""
-    index = build_index_documents(spark, folder)
-    return query_index(index, FLAGSHIP_QUERY, k=5)
+    return search(documents_corpus(spark, folder), common_words(spark), FLAGSHIP_QUERY, k=5)

@@ -171,11 +171,16 @@ def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sr.rank_documents(score_documents(spark, folder), keys=["query_id"])
 
 
+def main_values(spark: SparkSession, folder: str) -> DataFrame:
+    """TF-IDF rows of the standing index (``sw_main`` removed), before normalization."""
+    return sr.corpus_values(corpus(spark, folder), main_stop_terms(spark, folder))
+
+
 def top_k(spark: SparkSession, folder: str) -> DataFrame:
     """``query_id, rank, doc_id, score``: each request's first k documents against the standing index."""
     reqs = requests(spark, folder)
-    matches = sr.match_query(main_index(spark, folder), request_weights(spark, folder, reqs))
-    scores = sr.score_documents(matches, keys=["query_id"]).join(reqs.select("query_id", "k"), "query_id")
+    scores = sr.score_values(main_values(spark, folder), request_weights(spark, folder, reqs), keys=["query_id"])
+    scores = scores.join(reqs.select("query_id", "k"), "query_id")
     return sr.first_ranked(scores, ["query_id"], F.col("k")).select("query_id", "rank", "doc_id", "score")
 
 

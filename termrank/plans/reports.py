@@ -177,3 +177,33 @@ def document_profiles(spark: SparkSession, folder: str) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_tokens", "n_kept", "n_terms")],
         "norm",
     )
+
+
+def index_size_by_stop_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stop list (and ``list_name`` NULL for none): the size of the index it would give.
+
+    ``n_docs`` (N, the same for every list), ``n_rows`` (index rows), ``n_terms`` (distinct terms),
+    ``n_docs_with_terms`` and ``n_zero_norm`` (documents whose every kept term is in all documents).
+    One pass over the unstopped TF-IDF rows serves every list: removing a list drops its terms'
+    rows and leaves every other value unchanged.
+    """
+    values = files.unstopped_index(spark, folder).select("doc_id", "term", "tfidf")
+    lists = files.stop_lists(spark, folder)
+    names = sorted(r[0] for r in lists.select("list_name").distinct().collect())
+    membership = lists.groupBy("term").agg(F.collect_set("list_name").alias("_lists"))
+    choices = F.array(F.lit(None).cast("string"), *[F.lit(n) for n in names])
+    rows = values.join(membership, "term", "left").select(
+        "doc_id", "term", "tfidf", "_lists", F.explode(choices).alias("list_name"))
+    kept = rows.filter(F.col("list_name").isNull()
+                       | ~F.coalesce(F.array_contains(F.col("_lists"), F.col("list_name")), F.lit(False)))
+    per_doc = kept.groupBy("list_name", "doc_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum(F.col("tfidf") * F.col("tfidf")).alias("_sq"))
+    per_list = per_doc.groupBy("list_name").agg(
+        F.sum("_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_docs_with_terms"),
+        F.count_if(F.col("_sq") == 0).alias("n_zero_norm"))
+    terms = kept.select("list_name", "term").distinct().groupBy("list_name").agg(F.count(F.lit(1)).alias("n_terms"))
+    n_docs = files.n_docs(spark, folder)
+    return per_list.join(terms, per_list["list_name"].eqNullSafe(terms["list_name"])).select(
+        per_list["list_name"], n_docs.alias("n_docs"), F.col("n_rows").cast("bigint"),
+        F.col("n_terms").cast("bigint"), F.col("n_docs_with_terms").cast("bigint"),
+        F.col("n_zero_norm").cast("bigint"))

@@ -97,3 +97,21 @@ SELECT t.doc_id, length(t.text)::BIGINT AS n_chars, coalesce(nt.c, 0)::BIGINT AS
 FROM texts t LEFT JOIN nt USING (doc_id) LEFT JOIN nk USING (doc_id) LEFT JOIN nf USING (doc_id)
 LEFT JOIN norms USING (doc_id)
 """
+
+INDEX_SIZE_BY_STOP_LIST = FILE_INDEX_CTES + r"""
+, lists AS (SELECT NULL::VARCHAR AS list_name UNION ALL SELECT DISTINCT list_name FROM stop_lines),
+entries AS (SELECT DISTINCT list_name, line AS term FROM stop_lines),
+utf AS (SELECT doc_id, term, count(*)::BIGINT AS tf FROM tokens GROUP BY doc_id, term),
+udf AS (SELECT term, count(*)::BIGINT AS df FROM utf GROUP BY term),
+uval AS (SELECT doc_id, term, (1 + ln(tf)) * ln((SELECT n FROM n)::DOUBLE / df) AS tfidf FROM utf JOIN udf USING (term)),
+kept_rows AS (
+    SELECT l.list_name, v.doc_id, v.term, v.tfidf FROM uval v CROSS JOIN lists l
+    WHERE l.list_name IS NULL OR NOT EXISTS (SELECT 1 FROM entries e WHERE e.list_name = l.list_name AND e.term = v.term)
+), per_doc AS (
+    SELECT list_name, doc_id, count(*) AS r, sum(tfidf * tfidf) AS sq FROM kept_rows GROUP BY list_name, doc_id
+)
+SELECT p.list_name, (SELECT n FROM n) AS n_docs, sum(p.r)::BIGINT AS n_rows,
+       (SELECT count(DISTINCT k.term) FROM kept_rows k WHERE k.list_name IS NOT DISTINCT FROM p.list_name)::BIGINT AS n_terms,
+       count(*)::BIGINT AS n_docs_with_terms, count(*) FILTER (WHERE p.sq = 0)::BIGINT AS n_zero_norm
+FROM per_doc p GROUP BY p.list_name
+"""

@@ -37,7 +37,7 @@ CASES += [(getattr(stored, n), getattr(stored_sql, n.upper())) for n in (
 CASES += [(getattr(reports, n), getattr(reports_sql, n.upper())) for n in (
     "corpus_vocabulary_summary", "top_terms_by_df", "document_keywords", "stopword_hit_rate", "empty_documents",
     "zero_norm_documents", "duplicate_text_groups", "listing_reconciliation", "base_name_collisions",
-    "at_sign_terms", "document_profiles")]
+    "at_sign_terms", "document_profiles", "index_size_by_stop_list")]
 CASES += [(getattr(requests, n), getattr(requests_sql, n.upper())) for n in (
     "query_term_diagnostics", "empty_result_queries", "client_query_stats", "identical_query_groups",
     "stoplist_ranking_overlap", "free_text_query_search")]
