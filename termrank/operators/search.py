@@ -87,17 +87,27 @@ def rank_documents(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return ranked.select(*keys, "rank", "doc_id", "score")
 
 
+# Largest k for which one window with a literal group limit is used; Spark then keeps at most
+# this many rows per group in each task before the shuffle. Larger k use two rounds with buckets.
+LITERAL_LIMIT = 10_000
+
+
 def first_ranked(scores: DataFrame, keys: Sequence[str], k: int | Column,
                  order: Sequence[Column] | None = None, rank_name: str = "rank",
-                 salt_col: str = "doc_id", buckets: int = SALT_BUCKETS) -> DataFrame:
+                 salt_col: str = "doc_id", buckets: int = SALT_BUCKETS,
+                 max_k: int | None = None) -> DataFrame:
     """The first ``k`` rows of each group under ``order`` (default: the ranking rule), ranked 1..k.
 
     ``k`` is a number or a per-row column (for example each request's own k);
-    values of 0 or less give no rows. Rows are picked in two rounds: first
-    within ``(keys, bucket)`` where the bucket is a hash of ``salt_col``, then
-    within ``keys`` over at most ``buckets * k`` survivors. A group that holds a
-    large share of all rows is therefore spread over many tasks instead of one.
-    With a number for ``k`` and no keys this is Spark's take-ordered operator.
+    values of 0 or less give no rows. With a number, or a column whose largest
+    value ``max_k`` is known and moderate, one window with a literal limit is
+    used: Spark cuts every group to that many rows in each task before the
+    shuffle, so no task receives more than limit x tasks rows of one group.
+    Otherwise rows are picked in two rounds: first within ``(keys, bucket)``
+    where the bucket is a hash of ``salt_col``, then within ``keys`` over at
+    most ``buckets * k`` survivors. Either way a group holding a large share of
+    all rows is spread over many tasks. With a number for ``k`` and no keys
+    this is Spark's take-ordered operator.
     """
     order = list(order) if order is not None else ranking_order()
     keys = list(keys)
@@ -106,12 +116,12 @@ def first_ranked(scores: DataFrame, keys: Sequence[str], k: int | Column,
             return scores.limit(0).select(F.lit(0).alias(rank_name), *scores.columns)
         top = scores.orderBy(*order).limit(k)
         return top.select(F.row_number().over(Window.orderBy(*order)).alias(rank_name), *scores.columns)
-    limit = F.lit(max(k, 0)) if isinstance(k, int) else k
-    if isinstance(k, int):
-        # A literal limit lets Spark cut each group before the shuffle (partial group limit).
+    bound = max(k, 0) if isinstance(k, int) else max_k
+    if bound is not None and bound <= LITERAL_LIMIT:
         window = Window.partitionBy(*keys).orderBy(*order)
-        ranked = scores.withColumn(rank_name, F.row_number().over(window))
-        return ranked.filter(F.col(rank_name) <= limit)
+        ranked = scores.withColumn(rank_name, F.row_number().over(window)).filter(F.col(rank_name) <= F.lit(bound))
+        return ranked if isinstance(k, int) else ranked.filter(F.col(rank_name) <= k)
+    limit = F.lit(max(k, 0)) if isinstance(k, int) else k
     bucket = F.pmod(F.xxhash64(F.col(salt_col)), F.lit(buckets))
     first = scores.withColumn("_bucket", bucket).withColumn(
         "_r", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order))
@@ -120,14 +130,22 @@ def first_ranked(scores: DataFrame, keys: Sequence[str], k: int | Column,
     return ranked.filter(F.col(rank_name) <= limit)
 
 
-def top_k(scores: DataFrame, k: int | Column = DEFAULT_K, keys: Sequence[str] = ()) -> DataFrame:
+def largest_k(requests: DataFrame, column: str = "k") -> int:
+    """The largest per-request k (0 when there are no requests): one small aggregate."""
+    row = requests.agg(F.max(column)).first()
+    return int(row[0]) if row and row[0] is not None else 0
+
+
+def top_k(scores: DataFrame, k: int | Column = DEFAULT_K, keys: Sequence[str] = (),
+          max_k: int | None = None) -> DataFrame:
     """The first k documents of each ranking: ``[keys...,] rank, doc_id, score``.
 
-    ``k`` may be a column of per-query values; NULL means the default and
-    values of 0 or less give no rows. Fewer scored documents give fewer rows.
+    ``k`` may be a column of per-query values (``max_k`` its largest value, if
+    known); NULL means the default and values of 0 or less give no rows. Fewer
+    scored documents give fewer rows.
     """
     limit = max(k, 0) if isinstance(k, int) else effective_k(k)
-    picked = first_ranked(scores, keys, limit)
+    picked = first_ranked(scores, keys, limit, max_k=max_k)
     return picked.select(*keys, "rank", "doc_id", "score")
 
 

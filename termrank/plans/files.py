@@ -181,7 +181,8 @@ def top_k(spark: SparkSession, folder: str) -> DataFrame:
     reqs = requests(spark, folder)
     scores = sr.score_values(main_values(spark, folder), request_weights(spark, folder, reqs), keys=["query_id"])
     scores = scores.join(reqs.select("query_id", "k"), "query_id")
-    return sr.first_ranked(scores, ["query_id"], F.col("k")).select("query_id", "rank", "doc_id", "score")
+    top = sr.first_ranked(scores, ["query_id"], F.col("k"), max_k=sr.largest_k(reqs))
+    return top.select("query_id", "rank", "doc_id", "score")
 
 
 def batch_search_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "termrank") -> SparkSession:
+def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "termrank",
+                  memory: str = "8g") -> SparkSession:
     """A local session with adaptive execution on and the web UI off."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
+        .config("spark.driver.memory", memory)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

@@ -53,3 +53,26 @@ def test_literal_k_and_partitioning_do_not_matter(spark):
     a = sorted(tuple(r) for r in first_ranked(df, ["query_id"], 5).select("query_id", "rank", "doc_id", "score").collect())
     b = sorted(tuple(r) for r in first_ranked(df.repartition(1), ["query_id"], 5).select("query_id", "rank", "doc_id", "score").collect())
     assert a == b == [r for r in brute_force(rows) if r[1] <= 5]
+
+
+def test_top_k_with_known_largest_k(spark):
+    rows, df = make_scores(spark)
+    ks = {q: q % 4 * 3 - 1 for q in range(7)}
+    with_k = df.join(spark.createDataFrame(list(ks.items()), "query_id long, k int"), "query_id")
+    got = sorted(tuple(r) for r in top_k(with_k, F.col("k"), ["query_id"], max_k=max(ks.values())).collect())
+    want = [r for r in brute_force(rows) if r[1] <= max(ks[r[0]], 0)]
+    assert got == sorted(want)
+
+
+def test_shared_answers_equal_separate_answers(spark):
+    from termrank.operators.batch import answer_requests
+    from termrank.plans import files
+    from tests.oracle import data_dir
+
+    folder = data_dir("sf0.001")
+    reqs = files.requests(spark, folder)
+    args = (files.unstopped_index(spark, folder), files.stop_lists(spark, folder), reqs,
+            files.request_weights(spark, folder, reqs))
+    shared = sorted(tuple(r) for r in answer_requests(*args, share_answers=True).collect())
+    separate = sorted(tuple(r) for r in answer_requests(*args, share_answers=False).collect())
+    assert shared == separate
