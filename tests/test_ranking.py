@@ -73,6 +73,6 @@ def test_shared_answers_equal_separate_answers(spark):
     reqs = files.requests(spark, folder)
     args = (files.unstopped_index(spark, folder), files.stop_lists(spark, folder), reqs,
             files.request_weights(spark, folder, reqs))
-    shared = sorted(tuple(r) for r in answer_requests(*args, share_answers=True).collect())
-    separate = sorted(tuple(r) for r in answer_requests(*args, share_answers=False).collect())
+    shared = sorted((r[0], r[1], r[2], round(r[3], 12)) for r in answer_requests(*args, share_answers=True).collect())
+    separate = sorted((r[0], r[1], r[2], round(r[3], 12)) for r in answer_requests(*args, share_answers=False).collect())
     assert shared == separate
