@@ -162,8 +162,12 @@ def match_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage 4: ``query_id, doc_id, score`` per query file."""
-    return sr.score_documents(match_query(spark, folder), keys=["query_id"])
+    """Stage 4: ``query_id, doc_id, score`` per query file.
+
+    Computed as matched TF-IDF sums divided by the document's norm, which is
+    the sum of matched weights without building the full weight table.
+    """
+    return sr.score_values(main_values(spark, folder), query_weights(spark, folder), keys=["query_id"])
 
 
 def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
