@@ -136,3 +136,31 @@ def store_merged_corpus(corpus: ix.Corpus, path: str) -> int:
 def replace_index(index: DataFrame, path: str) -> int:
     """Store ``index`` as the new current version of the stored index at ``path``; returns the version."""
     return write_version(index, path)
+
+
+def answer_from_stored(spark: SparkSession, stage3: str, requests: DataFrame, request_terms: DataFrame,
+                       out: str, overwrite: bool = False) -> DataFrame:
+    """Jobs 4-5 for many requests from a stored stage-3 folder, without rebuilding the index.
+
+    ``requests``: ``query_id, k``; ``request_terms``: ``query_id, term, query_weight``.
+    Malformed stored lines are skipped. Writes each request's stage 4
+    (``out/stage4/query_id=<id>``, ``doc<TAB>score``) and its first k rows as a
+    ranking (``out/rankings/query_id=<id>``); returns ``query_id, rank, doc_id, score``.
+    """
+    _check_target(spark, out, overwrite, False)
+    index = st.stage_rows(st.read_stage_files(spark, {3: stage3}), 3, "weight")
+    scores = sr.score_documents(sr.match_query(index, request_terms), keys=["query_id"])
+    scores = _stage(spark, out, "stage4", lambda: scores, False)
+    st.write_stage_per_query(scores, f"{out}/stage4", overwrite=True)
+    with_k = scores.join(requests.select("query_id", "k"), "query_id")
+    top = sr.first_ranked(with_k, ["query_id"], F.col("k"), max_k=sr.largest_k(requests)).select(
+        "query_id", "rank", "doc_id", "score")
+    top = _stage(spark, out, "top", lambda: top, False)
+    st.write_rankings(top, f"{out}/rankings", overwrite=True)
+    return top
+
+
+def store_merged_changes(changes: DataFrame, path: str, overwrite: bool = False) -> None:
+    """The final state of a change feed (``doc_id, text, change_id, changed_at``) as a Parquet table."""
+    from termrank.sources.changes import merged_documents
+    store_table(merged_documents(changes), path, overwrite)

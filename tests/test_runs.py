@@ -152,3 +152,40 @@ def test_stored_lines_quarantine_law(spark):
     kept = parsed.join(bad, ["stage", "stage_file", "line"], "left_anti").select("stage", "line").distinct()
     quarantined = bad.select("stage", "line").distinct()
     assert kept.unionByName(quarantined).distinct().count() == every
+
+
+def test_answers_from_stored_stage_three(spark, scratch):
+    from termrank.plans.runs import answer_from_stored, store_answers
+    from termrank.operators.search import query_weights
+
+    out = os.path.join(scratch, "run")
+    stop = term_frame(spark, ["the", "and"])
+    store_index(spark, small_corpus(spark), stop, out)
+    reqs = spark.createDataFrame([(1, 5), (2, 1), (3, 0)], "query_id long, k int")
+    lines = spark.createDataFrame([(1, "banana"), (2, "apple"), (2, "cherry"), (3, "banana")], "query_id long, term string")
+    weights = query_weights(lines, False, keys=["query_id"])
+    top = answer_from_stored(spark, os.path.join(out, "stage3"), reqs, weights, os.path.join(scratch, "answers"))
+    got = sorted((r.query_id, r.rank, r.doc_id) for r in top.collect())
+    assert got == [(1, 1, "d2.txt"), (1, 2, "d4.txt"), (1, 3, "d1.txt"), (2, 1, "d1.txt")]
+    ranking = [r.value for r in spark.read.text(os.path.join(scratch, "answers", "rankings", "query_id=1")).collect()]
+    assert [line.split("\t")[1] for line in ranking] == ["d2.txt", "d4.txt", "d1.txt"]
+    stage4 = spark.read.text(os.path.join(scratch, "answers", "stage4", "query_id=2")).count()
+    assert stage4 == 4
+    store_answers(top, os.path.join(scratch, "copy"))
+    assert spark.read.text(os.path.join(scratch, "copy", "rankings")).count() == 4
+
+
+def test_changed_corpus_is_stored_as_versions(spark, scratch):
+    from termrank.plans import changes
+    from termrank.plans.runs import replace_index, store_merged_changes, store_merged_corpus
+    from termrank.sources.versions import read_latest
+
+    folder = data_dir("sf0.001")
+    path = os.path.join(scratch, "index")
+    assert replace_index(files.build_index_files(spark, folder), path) == 1
+    assert replace_index(changes.index_changed_corpus(spark, folder), path) == 2
+    current = as_multiset(spark_rows(read_latest(spark, path)))
+    assert current == as_multiset(spark_rows(changes.index_changed_corpus(spark, folder)))
+    assert store_merged_corpus(changes.changed_corpus(spark, folder), os.path.join(scratch, "corpus")) == 1
+    store_merged_changes(spark.read.parquet(os.path.join(folder, "corpus_changes.parquet")), os.path.join(scratch, "merged"))
+    assert spark.read.parquet(os.path.join(scratch, "merged")).count() == changes.apply_corpus_changes(spark, folder).count()
