@@ -7,9 +7,8 @@ text as an empty document that still counts toward N.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from termrank.operators.index import Corpus, build_index, n_docs_value, remove_stopwords, term_frequency, tokenize
+from termrank.operators.index import Corpus, build_index, remove_stopwords, term_frequency, tokenize
 from termrank.operators.search import search, term_frame
 from termrank.sources.tables import read_table, spread
 
