@@ -189,3 +189,23 @@ def test_changed_corpus_is_stored_as_versions(spark, scratch):
     assert store_merged_corpus(changes.changed_corpus(spark, folder), os.path.join(scratch, "corpus")) == 1
     store_merged_changes(spark.read.parquet(os.path.join(folder, "corpus_changes.parquet")), os.path.join(scratch, "merged"))
     assert spark.read.parquet(os.path.join(scratch, "merged")).count() == changes.apply_corpus_changes(spark, folder).count()
+
+
+def test_command_line_search(spark, scratch, capsys):
+    from termrank.__main__ import main
+
+    root = os.path.join(scratch, "corpus")
+    write_folder(root, {"a.txt": "apple banana", "b.txt": "banana cherry", "c.txt": "cherry date"})
+    with open(os.path.join(scratch, "stop.txt"), "w") as f:
+        f.write("date\n")
+    with open(os.path.join(scratch, "query.txt"), "w") as f:
+        f.write("banana\n")
+    out = os.path.join(scratch, "out")
+    assert main(["search", root, out, os.path.join(scratch, "stop.txt"), os.path.join(scratch, "query.txt"), "1"]) == 0
+    printed = capsys.readouterr().out.strip().splitlines()
+    assert len(printed) == 1 and printed[0].split("\t")[0] == "1"
+    assert printed[0].split("\t")[1] in ("a.txt", "b.txt")
+    with pytest.raises(FileExistsError):
+        main(["search", root, out, os.path.join(scratch, "stop.txt"), os.path.join(scratch, "query.txt")])
+    assert main(["index", root, os.path.join(scratch, "idx"), os.path.join(scratch, "stop.txt")]) == 0
+    assert is_complete(spark, os.path.join(scratch, "idx", "stage3"))
