@@ -66,6 +66,7 @@ def test_resume_after_stage_one(spark, scratch):
 
 
 def test_stage_text_round_trip_names_with_at_sign(spark, scratch):
+    # Document names and the address are made up for the test.
     docs = spark.createDataFrame([("mail@54.txt", "me@example.org text"), ("50%@x.txt", "text other")],
                                  "doc_id string, text string")
     out = os.path.join(scratch, "run")

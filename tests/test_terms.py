@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from termrank.functions.terms import terms_of
 
+# Strings invented for the test (the addresses and URLs are made up).
 CASES = [
     ("Hello, WORLD!", ["hello", "world"]),
     ("tea-cup--a", ["tea-cup", "a"]),
