@@ -31,12 +31,16 @@ def _check_target(spark: SparkSession, out: str, overwrite: bool, resume: bool)
         raise FileExistsError(f"{out} exists; pass overwrite=True to replace it or resume=True to continue")
 
 
-def _stage(spark: SparkSession, out: str, name: str, build, resume: bool) -> DataFrame:
-    """The typed copy of one stage: read back if a previous run finished it, else built and written."""
+def _stage(spark: SparkSession, out: str, name: str, build, resume: bool, replace: bool = False) -> DataFrame:
+    """The typed copy of one stage: read back if a previous run finished it, else built and written.
+
+    An existing copy is replaced only when the caller asked to overwrite or to resume (then it is
+    the unfinished output of the stopped run); otherwise the write fails rather than remove anything.
+    """
     typed = f"{out}/typed/{name}"
     if resume and is_complete(spark, typed):
         return spark.read.parquet(typed)
-    build().write.mode("overwrite").parquet(typed)
+    build().write.mode("overwrite" if (replace or resume) else "errorifexists").parquet(typed)
     return spark.read.parquet(typed)
 
 
@@ -57,15 +61,16 @@ def store_index(spark: SparkSession, corpus: ix.Corpus, stopwords: DataFrame | N
             tokens = ix.remove_stopwords(tokens, stopwords)
         return ix.term_frequency(tokens)
 
-    n_docs = _stage(spark, out, "corpus_size", lambda: ix.corpus_size(corpus), resume)
-    stage1 = _stage(spark, out, "stage1", counts, resume)
+    replace = overwrite or resume
+    n_docs = _stage(spark, out, "corpus_size", lambda: ix.corpus_size(corpus), resume, replace)
+    stage1 = _stage(spark, out, "stage1", counts, resume, replace)
     n = n_docs.select("n_docs").scalar()
-    stage2 = _stage(spark, out, "stage2", lambda: ix.tfidf(stage1, ix.document_frequency(stage1), n), resume)
+    stage2 = _stage(spark, out, "stage2", lambda: ix.tfidf(stage1, ix.document_frequency(stage1), n), resume, replace)
     stage3 = _stage(spark, out, "stage3", lambda: ix.l2_normalize(stage2).select(
-        "doc_id", "term", "tf", "df", "tfidf", "weight"), resume)
+        "doc_id", "term", "tf", "df", "tfidf", "weight"), resume, replace)
     for s, table in ((1, stage1), (2, stage2), (3, stage3)):
         if not (resume and is_complete(spark, f"{out}/stage{s}")):
-            st.write_stage(table, f"{out}/stage{s}", s, overwrite=True)
+            st.write_stage(table, f"{out}/stage{s}", s, overwrite=replace)
     return stage3
 
 
@@ -81,12 +86,12 @@ def run_search(spark: SparkSession, corpus: ix.Corpus, stopwords: DataFrame | No
     ``query`` holds one verbatim term per line (``term``).
     """
     _check_target(spark, out, overwrite, False)
-    index = store_index(spark, corpus, stopwords, out, overwrite=True)
+    index = store_index(spark, corpus, stopwords, out, overwrite=overwrite)
     scores = sr.score_documents(sr.match_query(index, sr.query_weights(query.select("term"), weighted)))
-    scores = _stage(spark, out, "stage4", lambda: scores, False)
-    st.write_stage(scores, f"{out}/stage4", 4, overwrite=True)
-    ranking = _stage(spark, out, "ranking", lambda: sr.rank_documents(scores), False)
-    st.write_ranking(ranking, f"{out}/ranking", overwrite=True)
+    scores = _stage(spark, out, "stage4", lambda: scores, False, overwrite)
+    st.write_stage(scores, f"{out}/stage4", 4, overwrite=overwrite)
+    ranking = _stage(spark, out, "ranking", lambda: sr.rank_documents(scores), False, overwrite)
+    st.write_ranking(ranking, f"{out}/ranking", overwrite=overwrite)
     return ranking.filter(F.col("rank") <= F.lit(max(k, 0))).orderBy("rank")
 
 
@@ -122,10 +127,10 @@ def resume_tfidf(spark: SparkSession, stage1: str, out: str, overwrite: bool = F
     counts = st.stage_rows(st.read_stage_files(spark, {1: stage1}), 1, "tf")
     n = counts.select("doc_id").distinct().agg(F.count(F.lit(1))).scalar()
     index = ix.index_from_counts(counts, n)
-    store_table(index, f"{out}/typed/stage3", overwrite=True)
+    store_table(index, f"{out}/typed/stage3", overwrite=overwrite)
     index = spark.read.parquet(f"{out}/typed/stage3")
-    st.write_stage(index, f"{out}/stage2", 2, overwrite=True)
-    st.write_stage(index, f"{out}/stage3", 3, overwrite=True)
+    st.write_stage(index, f"{out}/stage2", 2, overwrite=overwrite)
+    st.write_stage(index, f"{out}/stage3", 3, overwrite=overwrite)
     return index
 
 
@@ -151,13 +156,13 @@ def answer_from_stored(spark: SparkSession, stage3: str, requests: DataFrame, re
     _check_target(spark, out, overwrite, False)
     index = st.stage_rows(st.read_stage_files(spark, {3: stage3}), 3, "weight")
     scores = sr.score_documents(sr.match_query(index, request_terms), keys=["query_id"])
-    scores = _stage(spark, out, "stage4", lambda: scores, False)
-    st.write_stage_per_query(scores, f"{out}/stage4", overwrite=True)
+    scores = _stage(spark, out, "stage4", lambda: scores, False, overwrite)
+    st.write_stage_per_query(scores, f"{out}/stage4", overwrite=overwrite)
     with_k = scores.join(requests.select("query_id", "k"), "query_id")
     top = sr.first_ranked(with_k, ["query_id"], F.col("k"), max_k=sr.largest_k(requests)).select(
         "query_id", "rank", "doc_id", "score")
-    top = _stage(spark, out, "top", lambda: top, False)
-    st.write_rankings(top, f"{out}/rankings", overwrite=True)
+    top = _stage(spark, out, "top", lambda: top, False, overwrite)
+    st.write_rankings(top, f"{out}/rankings", overwrite=overwrite)
     return top
 
 
