@@ -16,5 +16,6 @@ Sub-packages:
 from termrank.functions.terms import terms_of
 from termrank.operators.index import build_index, Corpus
 from termrank.operators.search import query_index, search
+from termrank.plans.runs import run_search, store_index
 
-__all__ = ["terms_of", "build_index", "Corpus", "query_index", "search"]
+__all__ = ["terms_of", "build_index", "Corpus", "query_index", "search", "run_search", "store_index"]
