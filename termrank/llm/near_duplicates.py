@@ -34,7 +34,7 @@ from termrank.sources.tables import read_table
 # billions of documents more values a band keep the buckets of unrelated documents small.
 BANDS, BAND_VALUES = 50, 5
 # A sketch bit is equal with probability (1 + similarity) / 2.
-SKETCH_BITS = 1024
+SKETCH_BITS = 2048
 # Standard deviations of the sketch's error that a pair at the threshold may be off.
 SKETCH_MARGIN = 4.5
 # Slots of the fixed-size filter that tells which sets share a bucket: 8 MB at any input size.
