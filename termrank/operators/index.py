@@ -11,11 +11,11 @@ Shapes (key columns first):
 
 Skew: one document or one term may hold a large share of all rows. Every
 grouping here is an aggregate with a map-side partial step (counts, df and norms
-shrink before their shuffle), and the two joins that put a per-term or
-per-document value back onto the rows are plain equi-joins: Spark broadcasts the
-small side when its measured size allows, and otherwise adaptive execution
-splits a hot key's partition. No step gathers all rows of a term or a document
-into one task.
+shrink before their shuffle). Two joins put a per-term or per-document value back
+onto the rows. Spark broadcasts the values when their measured size allows. If
+not, adaptive execution splits a hot key's rows over several tasks, but only
+where both sides are shuffled for the join alone; ``for_split_join`` sees to
+that, since the values come out of an aggregate already grouped by the key.
 """
 
 from __future__ import annotations
@@ -129,12 +129,17 @@ def idf(n_docs: Column, df: Column) -> Column:
     return F.ln(n_docs.cast("double") / df.cast("double"))
 
 
+def for_split_join(values: DataFrame) -> DataFrame:
+    """``values`` dealt out anew, so that a join on their key shuffles them itself and can split hot keys."""
+    return values.hint("rebalance")
+
+
 def tfidf(counts: DataFrame, doc_freq: DataFrame, n_docs: Column) -> DataFrame:
     """Stage 2: ``(1 + ln tf) * ln(N / df)`` for every stage-1 row.
 
     A term found in every document gets 0 and keeps its rows.
     """
-    return counts.join(doc_freq, "term").select(
+    return counts.join(for_split_join(doc_freq), "term").select(
         "doc_id", "term", "tf", "df",
         ((F.lit(1.0) + F.ln(F.col("tf").cast("double"))) * idf(n_docs, F.col("df"))).alias("tfidf"),
     )
@@ -153,7 +158,7 @@ def l2_normalize(weights: DataFrame, norms: DataFrame | None = None, value: str
     """
     if norms is None:
         norms = document_norms(weights, value)
-    return weights.join(norms, "doc_id").withColumn("weight", F.try_divide(F.col(value), F.col("norm"))).drop("norm")
+    return weights.join(for_split_join(norms), "doc_id").withColumn("weight", F.try_divide(F.col(value), F.col("norm"))).drop("norm")
 
 
 def index_from_tokens(tokens: DataFrame, n_docs: Column) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from termrank.functions.ranking import DEFAULT_K, effective_k, ranking_order
 from termrank.operators.index import (
-    Corpus, document_frequency, document_norms, n_docs_value, remove_stopwords, term_frequency, tfidf, tokenize,
+    Corpus, document_frequency, document_norms, for_split_join, n_docs_value, remove_stopwords, term_frequency, tfidf, tokenize,
 )
 from termrank.operators.ordering import positions
 
@@ -87,11 +87,6 @@ def rank_documents(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return ranked.select(*keys, "rank", "doc_id", "score")
 
 
-# Largest k for which one window with a literal group limit is used; Spark then keeps at most
-# this many rows per group in each task before the shuffle. Larger k use two rounds with buckets.
-LITERAL_LIMIT = 10_000
-
-
 def first_ranked(scores: DataFrame, keys: Sequence[str], k: int | Column,
                  order: Sequence[Column] | None = None, rank_name: str = "rank",
                  salt_col: str = "doc_id", buckets: int = SALT_BUCKETS,
@@ -99,15 +94,13 @@ def first_ranked(scores: DataFrame, keys: Sequence[str], k: int | Column,
     """The first ``k`` rows of each group under ``order`` (default: the ranking rule), ranked 1..k.
 
     ``k`` is a number or a per-row column (for example each request's own k);
-    values of 0 or less give no rows. With a number, or a column whose largest
-    value ``max_k`` is known and moderate, one window with a literal limit is
-    used: Spark cuts every group to that many rows in each task before the
-    shuffle, so no task receives more than limit x tasks rows of one group.
-    Otherwise rows are picked in two rounds: first within ``(keys, bucket)``
-    where the bucket is a hash of ``salt_col``, then within ``keys`` over at
-    most ``buckets * k`` survivors. Either way a group holding a large share of
-    all rows is spread over many tasks. With a number for ``k`` and no keys
-    this is Spark's take-ordered operator.
+    values of 0 or less give no rows. Rows are picked in two rounds: first within
+    ``(keys, bucket)``, where the bucket is a hash of ``salt_col``, then within
+    ``keys`` over the survivors, so a group holding a large share of all rows is
+    spread over many tasks. The largest k (``k`` itself or ``max_k``) is a literal
+    limit in the first round, by which Spark cuts every bucket in each task
+    before the shuffle. With a number for ``k`` and no keys this is Spark's
+    take-ordered operator.
     """
     order = list(order) if order is not None else ranking_order()
     keys = list(keys)
@@ -116,16 +109,12 @@ def first_ranked(scores: DataFrame, keys: Sequence[str], k: int | Column,
             return scores.limit(0).select(F.lit(0).alias(rank_name), *scores.columns)
         top = scores.orderBy(*order).limit(k)
         return top.select(F.row_number().over(Window.orderBy(*order)).alias(rank_name), *scores.columns)
-    bound = max(k, 0) if isinstance(k, int) else max_k
-    if bound is not None and bound <= LITERAL_LIMIT:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        ranked = scores.withColumn(rank_name, F.row_number().over(window)).filter(F.col(rank_name) <= F.lit(bound))
-        return ranked if isinstance(k, int) else ranked.filter(F.col(rank_name) <= k)
     limit = F.lit(max(k, 0)) if isinstance(k, int) else k
+    bound = max(k, 0) if isinstance(k, int) else max_k
     bucket = F.pmod(F.xxhash64(F.col(salt_col)), F.lit(buckets))
     first = scores.withColumn("_bucket", bucket).withColumn(
         "_r", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order))
-    ).filter(F.col("_r") <= limit).drop("_bucket", "_r")
+    ).filter(F.col("_r") <= (limit if bound is None else F.lit(bound))).drop("_bucket", "_r")
     ranked = first.withColumn(rank_name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.filter(F.col(rank_name) <= limit)
 
@@ -161,6 +150,17 @@ def query_index(index: DataFrame, query: DataFrame | Iterable[str], k: int = DEF
     return top_k(score_documents(match_query(index, weights)), k)
 
 
+def matched_values(values: DataFrame, query: DataFrame) -> DataFrame:
+    """TF-IDF rows joined to the query terms they hold.
+
+    The rows come grouped by term, where a hot term would meet all its queries in
+    one task. So rows of no query's terms are dropped in place first, and the few
+    that are left are dealt out anew for a join that can split the term.
+    """
+    asked = query.select("term").distinct()
+    return for_split_join(values.select("doc_id", "term", "tfidf").join(asked, "term", "left_semi")).join(query, "term")
+
+
 def score_values(values: DataFrame, query: DataFrame, keys: Sequence[str] = (),
                  norms: DataFrame | None = None) -> DataFrame:
     """Stage 4 straight from TF-IDF rows: ``[keys...,] doc_id, score`` with ``score = sum(tfidf * qw) / norm``.
@@ -172,9 +172,9 @@ def score_values(values: DataFrame, query: DataFrame, keys: Sequence[str] = (),
     """
     if norms is None:
         norms = document_norms(values)
-    sums = values.select("doc_id", "term", "tfidf").join(query, "term").groupBy(*keys, "doc_id").agg(
+    sums = matched_values(values, query).groupBy(*keys, "doc_id").agg(
         F.sum(F.col("tfidf") * F.col("query_weight")).alias("_sum"))
-    scored = sums.join(norms, "doc_id").select(*keys, "doc_id", F.try_divide(F.col("_sum"), F.col("norm")).alias("score"))
+    scored = sums.join(for_split_join(norms), "doc_id").select(*keys, "doc_id", F.try_divide(F.col("_sum"), F.col("norm")).alias("score"))
     return scored.filter(F.col("score").isNotNull() & (F.col("score") != 0))
 
 

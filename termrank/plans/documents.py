@@ -21,7 +21,7 @@ FLAGSHIP_QUERY = ["thanea", "eriner", "estion"]
 
 
 def documents_corpus(spark: SparkSession, folder: str) -> Corpus:
-    """The ``documents`` table as a corpus, spread over the cluster if it is stored narrowly."""
+    """The ``documents`` table as a corpus, dealt out first if the session asks for it."""
     docs = spread(read_table(spark, folder, "documents").select("doc_id", "text"))
     return Corpus.from_table(docs)
 

@@ -217,13 +217,15 @@ def batch_search_answers(spark: SparkSession, folder: str, reqs: DataFrame) -> D
                            request_weights(spark, folder, reqs))
 
 
-def stage_text_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Write stages 1-3 of the standing index as text into a new folder and read them back.
+def stage_text_roundtrip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write stages 1-3 of the standing index as text below the new folder ``out`` and read them back.
 
-    Returns ``stage, doc_id, term, value`` as read; it equals the built stages value for value.
+    Returns ``stage, doc_id, term, value`` as read; it equals the typed copy in
+    ``out/typed`` value for value.
     """
-    out = fresh_dir(spark, "stage-text")
-    index = main_index(spark, folder)
+    out = out or fresh_dir(spark, "stage-text")
+    main_index(spark, folder).write.parquet(f"{out}/typed")
+    index = spark.read.parquet(f"{out}/typed")
     paths = {s: f"{out}/stage{s}" for s in (1, 2, 3)}
     for s, path in paths.items():
         st.write_stage(index, path, s)

@@ -31,17 +31,31 @@ def _check_target(spark: SparkSession, out: str, overwrite: bool, resume: bool)
         raise FileExistsError(f"{out} exists; pass overwrite=True to replace it or resume=True to continue")
 
 
-def _stage(spark: SparkSession, out: str, name: str, build, resume: bool, replace: bool = False) -> DataFrame:
-    """The typed copy of one stage: read back if a previous run finished it, else built and written.
+def _fingerprint(corpus: ix.Corpus, stopwords: DataFrame | None) -> str:
+    """A text that changes with any document, its text or the stop list: sums of hashes, from one scan."""
+    parts = [corpus.documents.select(F.xxhash64("doc_id").alias("h")), corpus.segments.select(F.xxhash64("doc_id", "offset", "text").alias("h"))]
+    if stopwords is not None:
+        parts.append(stopwords.select(F.xxhash64("term").alias("h")).distinct())
+    sums = [part.agg(F.count("h"), F.sum(F.col("h").cast("decimal(38,0)"))).first() for part in parts]
+    return ";".join(f"{n}:{total}" for n, total in sums)
 
-    An existing copy is replaced only when the caller asked to overwrite or to resume (then it is
+
+def _stage(spark: SparkSession, out: str, name: str, build, resume: bool, replace: bool = False, source: str = "") -> DataFrame:
+    """The typed copy of one stage: read back if a previous run finished it from the same ``source``, else built and written.
+
+    Every row carries the fingerprint of what it was made from, so a copy that an
+    earlier run left there for another corpus or stop list is never taken for
+    this run's. An existing copy is replaced only when the caller asked to overwrite or to resume (then it is
     the unfinished output of the stopped run); otherwise the write fails rather than remove anything.
     """
     typed = f"{out}/typed/{name}"
     if resume and is_complete(spark, typed):
-        return spark.read.parquet(typed)
-    build().write.mode("overwrite" if (replace or resume) else "errorifexists").parquet(typed)
-    return spark.read.parquet(typed)
+        stored = spark.read.parquet(typed)
+        first = stored.select("_source").first() if "_source" in stored.columns else None
+        if first and first[0] == source:
+            return stored.drop("_source")
+    build().withColumn("_source", F.lit(source)).write.mode("overwrite" if (replace or resume) else "errorifexists").parquet(typed)
+    return spark.read.parquet(typed).drop("_source")
 
 
 def store_index(spark: SparkSession, corpus: ix.Corpus, stopwords: DataFrame | None, out: str,
@@ -51,7 +65,8 @@ def store_index(spark: SparkSession, corpus: ix.Corpus, stopwords: DataFrame | N
     Each stage is written as a typed copy first and its text is written from
     that copy, so nothing is computed twice. With ``resume=True`` a stopped run
     continues after its last finished stage: from stored counts (and N) it
-    recomputes TF-IDF and weights, from stored TF-IDF only the weights.
+    recomputes TF-IDF and weights, from stored TF-IDF only the weights. Stages made
+    from another corpus or stop list are built again, and the text is always written.
     """
     _check_target(spark, out, overwrite, resume)
 
@@ -62,15 +77,15 @@ def store_index(spark: SparkSession, corpus: ix.Corpus, stopwords: DataFrame | N
         return ix.term_frequency(tokens)
 
     replace = overwrite or resume
-    n_docs = _stage(spark, out, "corpus_size", lambda: ix.corpus_size(corpus), resume, replace)
-    stage1 = _stage(spark, out, "stage1", counts, resume, replace)
+    source = _fingerprint(corpus, stopwords)
+    n_docs = _stage(spark, out, "corpus_size", lambda: ix.corpus_size(corpus), resume, replace, source)
+    stage1 = _stage(spark, out, "stage1", counts, resume, replace, source)
     n = n_docs.select("n_docs").scalar()
-    stage2 = _stage(spark, out, "stage2", lambda: ix.tfidf(stage1, ix.document_frequency(stage1), n), resume, replace)
+    stage2 = _stage(spark, out, "stage2", lambda: ix.tfidf(stage1, ix.document_frequency(stage1), n), resume, replace, source)
     stage3 = _stage(spark, out, "stage3", lambda: ix.l2_normalize(stage2).select(
-        "doc_id", "term", "tf", "df", "tfidf", "weight"), resume, replace)
+        "doc_id", "term", "tf", "df", "tfidf", "weight"), resume, replace, source)
     for s, table in ((1, stage1), (2, stage2), (3, stage3)):
-        if not (resume and is_complete(spark, f"{out}/stage{s}")):
-            st.write_stage(table, f"{out}/stage{s}", s, overwrite=replace)
+        st.write_stage(table, f"{out}/stage{s}", s, overwrite=replace)
     return stage3
 
 

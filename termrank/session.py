@@ -44,14 +44,36 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system that holds ``path`` (any Hadoop-supported store) and the path on it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (any Hadoop-supported store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether ``path`` exists."""
+    fs, hadoop_path = _located(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder."""
+    fs, hadoop_path = _located(spark, path)
+    return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Base names of what lies directly in the folder ``path``; none if it does not exist."""
+    fs, hadoop_path = _located(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` in full: with its file system, and from the root if it was relative."""
+    fs, hadoop_path = _located(spark, path)
+    return fs.makeQualified(hadoop_path).toString()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark job finished writing ``path`` (its success marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

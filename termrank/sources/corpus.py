@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termrank.operators.index import Corpus, checked_documents
+from termrank.session import full_path
 
 # The folder the listing of the corpus describes.
 CORPUS_ROOT = "/data/corpus/"
@@ -41,27 +42,18 @@ def listed_documents(listing: DataFrame, root: str = CORPUS_ROOT) -> DataFrame:
     return listing.filter(keep).select("path", F.col("name").alias("doc_id"))
 
 
-def delivered_lines(lines: DataFrame) -> DataFrame:
-    """Lines with repeated deliveries removed: one row per ``path, offset``.
-
-    A line delivered twice is an exact copy of the same row, so a distinct over
-    the whole row is the same as one per ``path, offset``; it runs as a hash
-    aggregate (no sort) with a map-side step that drops copies within a task.
-    """
-    return lines.select("path", "offset", "line").distinct()
-
-
 def file_corpus(listing: DataFrame, lines: DataFrame, root: str = CORPUS_ROOT) -> Corpus:
     """The corpus of a listed folder, with one segment per delivered line.
 
     The join of lines to documents is an equi-join on ``path``: Spark broadcasts
     the listing when its size allows; otherwise adaptive execution splits the
-    partition of a very large file.
+    partition of a very large file. A line delivered twice is an exact copy, so
+    a distinct over the rows leaves one; copies within a task go before the shuffle.
     """
     docs = listed_documents(listing, root)
-    segments = delivered_lines(lines.select("path", "offset", "line")).join(
-        docs, "path"
-    ).select("doc_id", "offset", F.col("line").alias("text"))
+    # Lines of other files go first, so that only the corpus is shuffled to find repeated lines.
+    known = lines.select("path", "offset", "line").join(docs, "path")
+    segments = known.select("doc_id", "offset", F.col("line").alias("text")).distinct()
     return Corpus(checked_documents(docs.select("doc_id")), segments)
 
 
@@ -105,7 +97,7 @@ def read_corpus_folder(spark: SparkSession, folder: str) -> Corpus:
     zero-byte files, for which the readers return no row, are documents too.
     The text comes from the line reader. Document ids are the decoded base names.
     """
-    root = folder.rstrip("/")
+    root = full_path(spark, folder)
     reader = spark.read.option("recursiveFileLookup", "true")
     uris = reader.text(root).inputFiles()
     listing = spark.createDataFrame([(u,) for u in uris], "_uri string")
@@ -120,7 +112,7 @@ def read_corpus_folder(spark: SparkSession, folder: str) -> Corpus:
 
 def read_corpus_texts(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, text`` of a folder: each top-level file's whole content, ``''`` for empty files."""
-    root = folder.rstrip("/")
+    root = full_path(spark, folder)
     corpus = read_corpus_folder(spark, folder)
     whole = (
         spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
@@ -138,8 +130,11 @@ def _base_name(uri: Column) -> Column:
     return F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
 
 
+def _plain(uri: Column) -> Column:
+    """A decoded file URI with one slash where an empty host would stand (``+`` is a literal plus)."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), r"^([a-z0-9]+):///", "$1:/")
+
+
 def _top_level(files: DataFrame, root: str) -> DataFrame:
-    """Files directly in ``root`` (their parent folder ends with the folder's path)."""
-    parent = F.url_decode(F.replace(F.regexp_extract(F.col("_uri"), r"^(.*)/[^/]*$", 1), F.lit("+"), F.lit("%2B")))
-    plain_root = root.split(":", 1)[1] if ":" in root.split("/", 1)[0] else root
-    return files.filter(parent.endswith(plain_root.rstrip("/")) | (parent == F.lit(plain_root)))
+    """Files directly in ``root``, a full path."""
+    return files.filter(_plain(F.regexp_extract(F.col("_uri"), r"^(.*)/[^/]*$", 1)) == F.lit(root))

@@ -10,13 +10,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a narrow input (few files or row groups) over the cluster before heavy per-row work.
+# Session setting: partitions to deal the rows of a table out to before heavy work on each row.
+INPUT_PARTITIONS = "spark.termrank.inputPartitions"
 
-    Inputs that already have at least ``min_partitions`` splits (default: the
-    default parallelism) are returned unchanged, so large inputs add no shuffle.
+
+def spread(df: DataFrame) -> DataFrame:
+    """Rows dealt out to as many partitions as the session sets in ``INPUT_PARTITIONS``; unchanged if it sets none.
+
+    Worth its shuffle for a table in one small file, which a single task would
+    read. Tables of many files need none.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
+    want = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(want)) if want else df

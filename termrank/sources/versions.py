@@ -1,29 +1,33 @@
 """Tables replaced by writing a new version next to the old ones.
 
 A stored table at ``path`` is a set of versions ``path/version=<n>``. Writing a
-table adds version ``n + 1``; readers take the highest version. Nothing is
-deleted, so a reader never sees a half-replaced table and a failed write leaves
-the previous version current.
+table adds a version above all that were begun; readers take the highest one
+that was finished. Nothing is deleted, so a reader never sees a half-replaced
+table and a failed write leaves the previous version current.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from termrank.session import path_exists
+from termrank.session import is_complete, names_in
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the versions begun at ``path``, highest first."""
+    names = (name.removeprefix("version=") for name in names_in(spark, path) if name.startswith("version="))
+    return sorted((int(name) for name in names if name.isdigit()), reverse=True)
 
 
 def latest_version_number(spark: SparkSession, path: str) -> int:
-    if not path_exists(spark, path):
-        return 0
-    row = spark.read.parquet(path).agg(F.max("version")).first()
-    return int(row[0]) if row and row[0] is not None else 0
+    """The highest finished version; 0 if there is none."""
+    finished = (n for n in _versions(spark, path) if is_complete(spark, f"{path.rstrip('/')}/version={n}"))
+    return next(finished, 0)
 
 
 def write_version(df: DataFrame, path: str) -> int:
     """Store ``df`` as the next version of the table at ``path``; returns the version number."""
-    version = latest_version_number(df.sparkSession, path) + 1
+    version = max(_versions(df.sparkSession, path), default=0) + 1
     df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/version={version}")
     return version
 

@@ -83,14 +83,14 @@ def test_document_name_with_tab_is_refused(spark, scratch):
         store_index(spark, Corpus.from_table(docs), None, os.path.join(scratch, "run"))
 
 
-def test_stage_text_roundtrip_job(spark):
+def test_stage_text_roundtrip_job(spark, scratch):
     folder = data_dir("sf0.001")
-    back = files.stage_text_roundtrip(spark, folder)
-    index = files.build_index_files(spark, folder)
+    back = files.stage_text_roundtrip(spark, folder, f"{scratch}/out")
+    index = spark.read.parquet(f"{scratch}/out/typed")
     built = index.select(F.lit(1).alias("stage"), "doc_id", "term", F.col("tf").cast("double").alias("value")).unionByName(
         index.select(F.lit(2).alias("stage"), "doc_id", "term", F.col("tfidf").alias("value"))).unionByName(
         index.select(F.lit(3).alias("stage"), "doc_id", "term", F.col("weight").alias("value")))
-    assert as_multiset(spark_rows(back), 15) == as_multiset(spark_rows(built), 15)
+    assert as_multiset(spark_rows(back), 17) == as_multiset(spark_rows(built), 17)
 
 
 def write_folder(root, files_):
