@@ -152,7 +152,8 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id"
     scratch = Scratch(docs.sparkSession, "language-model")
     named = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     ids = scratch.store(trusted.select(F.col(id_col).alias("doc_id")).distinct(), "trusted")
-    model = train(named.join(ids, "doc_id", "left_semi"), scratch)
+    # Labels grow with the documents, so they are never sent to all tasks; hashing them spares sorting the texts.
+    model = train(named.select("doc_id", "text").join(ids.hint("shuffle_hash"), "doc_id", "left_semi"), scratch)
     scored = scratch.store(perplexities(named, model), "scored")
     limits = scored.join(ids, "doc_id", "left_semi").groupBy(F.col("lang").alias("_lang")).agg(
         F.percentile_approx("perplexity", 0.5, 10000).alias("_usual"),
