@@ -98,7 +98,7 @@ def test_hot_keys_are_split(spark, join):
             out = ix.l2_normalize(rows.select(hot.alias("doc_id"), doc.alias("term"), F.rand(1).alias("tfidf")))
         else:
             values = rows.select(doc.alias("doc_id"), hot.alias("term"), F.rand(1).alias("tfidf"))
-            query = spark.createDataFrame([("hot", 1), ("t1", 1), ("t3", 2)], "term string, query_weight long")
+            query = rows.filter("id < 20000").select((F.col("id") % 3).alias("query_id"), hot.alias("term")).distinct().withColumn("query_weight", F.lit(1))
             out = sr.matched_values(values, query)
         out.collect()
         assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
