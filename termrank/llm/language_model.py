@@ -1,10 +1,11 @@
-"""Text quality by the perplexity of an interpolated modified Kneser-Ney model.
-
-The model predicts each character from the three before it. Characters fall into
-64 classes, so a count table of four-character sequences never has more than
-64^4 entries, whatever the corpus. The counts come from all trusted texts, are
-gathered by sequence over the cluster, and the finished table, of fixed size, is
-looked up for every character of every document.
+"""Text quality by the perplexity of an interpolated modified Kneser-Ney model of word pairs.
+
+The logarithm of a word's interpolated probability after another is a sum: what
+every word costs, what the word by itself changes, what the word before it
+changes, and what the pair changes. The model is therefore one table of terms
+(words and pairs) with a number each, and it grows with the trusted texts. A
+document's perplexity comes from joining its terms with that table and adding up.
+Both sides are dealt out by term; neither is ever sent whole to a task.
 """
 
 from __future__ import annotations
@@ -13,149 +14,141 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termrank.llm.hashing import PIECE_BYTES, texts_of
+from termrank.llm.hashing import PIECE_BYTES, texts_of, word_hashes
 from termrank.llm.scratch import Scratch
 from termrank.sources.tables import read_table
 
-ORDER, CLASSES = 4, 64
-# A text is kept up to this quantile of the trusted texts' perplexity in its language, plus the margin.
+# Trusted texts are dealt into so many folds; the first sets the thresholds, the others train the model.
+FOLDS = 5
+# A text is kept up to this quantile of the held-out trusted texts' perplexity in its language, times the margin.
 QUANTILE, MARGIN = 0.99, 1.25
-# Bytes of usual text that every text is taken to have besides its own, so that one rare word does not condemn a short text.
-USUAL_BYTES = 200
-
-
-def _byte_classes() -> np.ndarray:
-    """Small letters, digits, white space and punctuation by themselves; capitals together; UTF-8 bytes by their low bits."""
-    classes = np.zeros(256, dtype=np.int32)
-    classes[ord("a") : ord("z") + 1] = range(1, 27)
-    classes[ord("A") : ord("Z") + 1] = 27
-    classes[ord("0") : ord("9") + 1] = 28
-    for i, group in enumerate((" \t", "\r\n", ".", ",", ";:", "!?", "'\"", "()[]{}", "-_", "/\\", "#*$%&|<>", "@=+~^`")):
-        classes[[ord(c) for c in group]] = 29 + i
-    classes[128:192] = 41 + np.arange(64) % 16
-    classes[192:256] = 57 + np.arange(64) % 7
-    return classes
+# Words of usual text that every text is taken to have besides its own, so that one rare word does not condemn a short text.
+USUAL_WORDS = 30
+# Stands before and after a text, and the term that each text has once a word.
+BORDER, EVERY_WORD = np.uint64(1), np.uint64(2)
 
 
-_BYTE_CLASSES = _byte_classes()
+def _bordered(text: np.ndarray) -> np.ndarray:
+    """Hashes of a text's words between two borders."""
+    return np.concatenate(([BORDER], word_hashes(text)[1], [BORDER]))
 
 
-def sequences(text: np.ndarray) -> np.ndarray:
-    """The number of the four-class sequence that ends at each byte; a text starts after three line ends."""
-    classes = np.concatenate([np.full(ORDER - 1, _BYTE_CLASSES[10], dtype=np.int32), _BYTE_CLASSES[text]])
-    out = classes[ORDER - 1 :].copy()
-    for back in range(1, ORDER):
-        out += classes[ORDER - 1 - back : len(classes) - back] << 6 * back
-    return out
+def _longs(values: np.ndarray) -> pa.Array:
+    return pa.array(values.view(np.int64))
 
 
-def pieces(text: np.ndarray) -> Iterator[np.ndarray]:
-    """The sequences of a text, a megabyte at a time."""
-    for at in range(0, len(text), PIECE_BYTES):
-        context = max(0, at - ORDER + 1)
-        yield sequences(text[context : at + PIECE_BYTES])[at - context :]
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbouring words, counted over about a megabyte of texts at a time."""
+    def counted(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        pairs = pa.table([_longs(np.concatenate([w[:-1] for w in waiting])), _longs(np.concatenate([w[1:] for w in waiting]))], ["before", "word"])
+        found = pairs.group_by(["before", "word"]).aggregate([([], "count_all")])
+        return found.select(["before", "word", "count_all"]).rename_columns(["before", "word", "n"]).combine_chunks().to_batches()[0]
 
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the sequences in a batch."""
     for batch in batches:
-        counts = np.zeros(CLASSES**ORDER, dtype=np.int32)
-        waiting: list[np.ndarray] = []
-
-        def add() -> None:
-            seen, n = np.unique_counts(np.sort(np.concatenate(waiting)))
-            counts[seen] += n.astype(np.int32)
-            waiting.clear()
-
+        waiting, size = [], 0
         for text in texts_of(batch.column("_text")):
-            for piece in pieces(text):
-                waiting.append(piece)
-                if sum(map(len, waiting)) >= PIECE_BYTES:
-                    add()
+            words = _bordered(text)
+            if len(words) > 2:
+                waiting.append(words)
+                size += len(text)
+            if size >= PIECE_BYTES:
+                yield counted(waiting)
+                waiting, size = [], 0
         if waiting:
-            add()
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(counts[seen].astype(np.int64))], ["sequence", "n"])
+            yield counted(waiting)
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """What is taken from counts of 0, 1, 2 and 3 or more, from how many sequences were seen once to four times."""
-    once, twice, thrice, four = (max(int((counts == i).sum()), 1) for i in (1, 2, 3, 4))
+def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's words and pairs with how often they occur in it."""
+    for batch in batches:
+        for key, text in zip(batch.column("_key").to_numpy(), texts_of(batch.column("_text"))):
+            words = _bordered(text)
+            if len(words) == 2:
+                continue
+            before, word = words[:-1], words[1:]
+            pairs = (before << np.uint64(1) | before >> np.uint64(63)) ^ word
+            terms, times = np.unique(np.concatenate([word, pairs]), return_counts=True)
+            terms, times = np.append(terms, EVERY_WORD), np.append(times, len(word))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(terms), key)), _longs(terms), pa.array(times.astype(np.int32))], ["_key", "term", "times"])
+
+
+def _pair_term() -> Column:
+    """The term of ``before`` and ``word``, as ``_terms`` makes it."""
+    before = F.col("before")
+    return F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(F.col("word"))
+
+
+def _discounts(counts: DataFrame, column: str) -> list[float]:
+    """What is taken from counts of 1, 2 and 3 or more, from how many things were counted once to four times."""
+    seen = counts.agg(*(F.count_if(F.col(column) == i) for i in (1, 2, 3, 4))).first()
+    once, twice, thrice, four = (max(n, 1) for n in seen)
     share = once / (once + 2 * twice)
-    wanted = [0.0, 1 - 2 * share * twice / once, 2 - 3 * share * thrice / twice, 3 - 4 * share * four / thrice]
-    return np.array([min(max(d, 0.1 * (i > 0)), 0.95 * i) for i, d in enumerate(wanted)], dtype=np.float32)
-
-
-def costs(counts: np.ndarray) -> np.ndarray:
-    """Thousandths of a bit that each four-class sequence costs for its last class, from the counts of all sequences.
-
-    The highest order uses counts, the lower ones the number of different
-    classes seen before a sequence; each order is interpolated with the next lower.
+    wanted = 1 - 2 * share * twice / once, 2 - 3 * share * thrice / twice, 3 - 4 * share * four / thrice
+    return [min(max(d, 0.1), 0.95 * i) for i, d in enumerate(wanted, 1)]
+
+
+def _taken(column: str, discounts: list[float]) -> Column:
+    one, two, more = map(F.lit, discounts)
+    return F.when(F.col(column) == 1, one).when(F.col(column) == 2, two).otherwise(more)
+
+
+def train(texts: DataFrame, scratch: Scratch, text_col: str = "text") -> DataFrame:
+    """The model of all given texts: ``term, bits``, what each term adds to the logarithm of a text's probability."""
+    counted = texts.select(F.col(text_col).cast("binary").alias("_text")).mapInArrow(_pairs, "before long, word long, n long")
+    pairs = scratch.store(counted.groupBy("before", "word").agg(F.sum("n").alias("n")), "pairs")
+    # A word's own probability follows from how many different words it came after.
+    follows = scratch.store(pairs.groupBy("word").agg(F.count("*").alias("follows")), "words")
+    taken = _taken("follows", _discounts(follows, "follows"))
+    all_pairs, left, n_words = follows.agg(F.sum("follows"), F.sum(taken), F.count("*")).first()
+    unknown = (left or 1) / (all_pairs or 1) / (n_words + 1)
+    own = follows.select("word", ((F.col("follows") - taken) / F.lit(float(all_pairs or 1)) + F.lit(unknown)).alias("own"))
+    taken = _taken("n", _discounts(pairs, "n"))
+    before = pairs.groupBy("before").agg(F.sum("n").alias("total"), (F.sum(taken) / F.sum("n")).alias("rest"))
+    # Every word of a text stands both before and after something, so no word is lost here.
+    words = scratch.store(own.join(before, own["word"] == before["before"]).drop("before"), "model-words")
+    single = words.select(F.col("word").alias("term"), F.log2(F.col("own") / F.lit(unknown) * F.col("rest")).alias("bits"))
+    joined = pairs.join(words.select(F.col("word").alias("before"), "total", "rest"), "before").join(words.select("word", "own"), "word")
+    double = joined.select(_pair_term().alias("term"), F.log2(1 + (F.col("n") - taken) / F.col("total") / F.col("rest") / F.col("own")).alias("bits"))
+    every = follows.sparkSession.range(1).select(F.lit(int(EVERY_WORD)).cast("long").alias("term"), F.log2(F.lit(unknown)).alias("bits"))
+    return scratch.store(single.unionByName(double).unionByName(every), "model")
+
+
+def perplexities(keyed: DataFrame, model: DataFrame) -> DataFrame:
+    """``_key, n_words, perplexity`` for every ``_key`` of ``keyed`` whose ``_text`` has words.
+
+    Rows that share a key must share their text; their sums grow alike, so the perplexity is that of one.
     """
-    levels = [counts.reshape((CLASSES,) * ORDER)]
-    while levels[-1].ndim > 1:
-        levels.append((levels[-1] > 0).sum(axis=0, dtype=np.int32))
-    lower = np.full(CLASSES, 1 / CLASSES, dtype=np.float32)
-    for level in reversed(levels):
-        taken = _discounts(level)[np.minimum(level, 3)]
-        total = level.sum(axis=-1, keepdims=True, dtype=np.float32)
-        weight = taken.sum(axis=-1, keepdims=True)
-        seen = total > 0
-        rest = np.where(seen, weight / np.maximum(total, 1), 1)
-        lower = (level - taken) / np.maximum(total, 1) + rest * lower
-    return np.minimum(np.log2(lower.reshape(-1)) * -1000, 2**16 - 1).astype(np.uint16)
-
-
-def train(texts: DataFrame, scratch: Scratch, text_col: str = "text") -> np.ndarray:
-    """The model of all given texts; without any, every class costs the same."""
-    counted = texts.select(F.col(text_col).cast("binary").alias("_text")).mapInArrow(_count, "sequence int, n long")
-    gathered = scratch.store(counted.groupBy("sequence").agg(F.sum("n").alias("n")), "sequences").toArrow()
-    counts = np.zeros(CLASSES**ORDER, dtype=np.int32)
-    counts[gathered["sequence"].to_numpy()] = np.minimum(gathered["n"].to_numpy(), 2**31 - 1)
-    return costs(counts)
-
-
-def perplexities(docs: DataFrame, model: np.ndarray, text_col: str = "text") -> DataFrame:
-    """``docs`` with the text replaced by ``n_bytes`` and ``perplexity`` (a character class's; NULL without text)."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in docs.columns if c not in (text_col, "n_bytes", "perplexity")]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cost = shared.value
-        for batch in batches:
-            sizes, found = [], []
-            for text in texts_of(batch.column("_text")):
-                total = sum(int(cost.take(piece).sum()) for piece in pieces(text))
-                sizes.append(len(text))
-                found.append(2 ** (total / 1000 / len(text)) if len(text) else None)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(sizes, pa.int64()), pa.array(found, pa.float64())], [*kept, "n_bytes", "perplexity"])
-
-    given = docs.select(*kept, F.col(text_col).cast("binary").alias("_text"))
-    schema = given.select(*kept, F.lit(0).cast("long").alias("n_bytes"), F.lit(0.0).cast("double").alias("perplexity")).schema
-    for name in ("n_bytes", "perplexity"):
-        schema[name].nullable = True
-    return given.mapInArrow(score, schema)
+    terms = keyed.select("_key", F.col("_text").cast("binary").alias("_text")).mapInArrow(_terms, "_key long, term long, times int")
+    counted = F.sum(F.when(F.col("term") == int(EVERY_WORD), F.col("times")))
+    found = terms.join(model, "term").groupBy("_key").agg(F.sum(F.col("times") * F.col("bits")).alias("_bits"), counted.alias("_n"))
+    return found.select("_key", F.pow(F.lit(2.0), -F.col("_bits") / F.col("_n")).alias("perplexity"))
 
 
 def classify_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``doc_id, lang, n_bytes, perplexity, threshold, kept`` for every row of ``docs``.
+    """``doc_id, lang, n_words, perplexity, threshold, kept`` for every row of ``docs``.
 
     ``trusted`` names the ids of good texts. A language's threshold comes from
-    its trusted texts; a language without any takes the largest of the others,
-    and without any trusted text all are kept. NULL is a language of its own. The
-    perplexity of a short text counts less. A document without text is not kept.
+    its held-out trusted texts; a language without any takes the largest of the
+    others, and without any at all every text is kept. NULL is a language of its
+    own. The perplexity of a short text counts less. A document without words has
+    no perplexity and is not kept.
     """
     scratch = Scratch(docs.sparkSession, "language-model")
-    named = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    named = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("_text"))
+    # Equal texts have one key, so copies of a held-out text are held out with it.
+    keyed = named.withColumn("_key", F.xxhash64("_text"))
     ids = scratch.store(trusted.select(F.col(id_col).alias("doc_id")).distinct(), "trusted")
+    held_out = F.pmod("_key", F.lit(FOLDS)) == 0
     # Labels grow with the documents, so they are never sent to all tasks; hashing them spares sorting the texts.
-    model = train(named.select("doc_id", "text").join(ids.hint("shuffle_hash"), "doc_id", "left_semi"), scratch)
-    scored = scratch.store(perplexities(named, model), "scored")
-    limits = scored.join(ids, "doc_id", "left_semi").groupBy(F.col("lang").alias("_lang")).agg(
+    model = train(keyed.filter(~held_out).join(ids.hint("shuffle_hash"), "doc_id", "left_semi"), scratch, "_text")
+    scores = scratch.store(perplexities(keyed, model), "scores")
+    n_words = F.size(F.regexp_extract_all("_text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))
+    rows = keyed.select("doc_id", "lang", "_key", F.coalesce(n_words, F.lit(0)).cast("long").alias("n_words"))
+    scored = scratch.store(rows.join(scores, "_key", "left"), "scored")
+    limits = scored.filter(held_out).join(ids, "doc_id", "left_semi").groupBy(F.col("lang").alias("_lang")).agg(
         F.percentile_approx("perplexity", 0.5, 10000).alias("_usual"),
         (F.percentile_approx("perplexity", QUANTILE, 10000) * MARGIN).alias("_own"))
     limits = scratch.store(limits, "limits")
@@ -163,8 +156,8 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id"
     judged = scored.join(limits, scored["lang"].eqNullSafe(limits["_lang"]), "left").join(F.broadcast(largest))
     threshold = F.coalesce("_own", "_largest", F.lit(float("inf")))
     usual = F.coalesce("_usual", "perplexity")
-    smoothed = usual * F.pow(F.col("perplexity") / usual, F.col("n_bytes") / (F.col("n_bytes") + USUAL_BYTES))
-    return judged.select("doc_id", "lang", "n_bytes", "perplexity", threshold.alias("threshold"),
+    smoothed = usual * F.pow(F.col("perplexity") / usual, F.col("n_words") / (F.col("n_words") + USUAL_WORDS))
+    return judged.select("doc_id", "lang", "n_words", "perplexity", threshold.alias("threshold"),
                          F.coalesce(smoothed <= threshold, F.lit(False)).alias("kept"))
 
 

@@ -5,6 +5,7 @@ All texts, numbers and addresses here are made up for the tests.
 
 import hashlib
 import io
+import math
 import os
 import random
 import re
@@ -172,6 +173,36 @@ def test_language_model_tells_held_out_prose_from_junk(spark):
     assert len(kept & set(range(200, 400))) >= 195 and not kept & set(range(400, 450))
 
 
+def test_perplexity_equals_the_interpolated_formula(spark):
+    texts = [prose(i, 40) for i in range(30)] + ["one", None]
+    docs = documents(spark, texts).selectExpr("doc_id _key", "text _text")
+    scratch = language_model.Scratch(spark, "test")
+    model = language_model.train(docs.filter("_key < 20"), scratch, "_text")
+    got = {r._key: r.perplexity for r in language_model.perplexities(docs, model).collect()}
+    lines = [["<>", *(t or "").split(), "<>"] for t in texts]
+    pairs = Counter(p for line in lines[:20] for p in zip(line, line[1:]))
+    follows = Counter(word for _, word in pairs)
+
+    def discounted(counts):
+        n = [0, *(max(sum(c == i for c in counts.values()), 1) for i in (1, 2, 3, 4))]
+        share = n[1] / (n[1] + 2 * n[2])
+        take = {i: min(max(i - (i + 1) * share * n[i + 1] / n[i], 0.1), 0.95 * i) for i in (1, 2, 3)}
+        return {key: take[min(c, 3)] for key, c in counts.items()}
+
+    off, off_pair = discounted(follows), discounted(pairs)
+    unknown = sum(off.values()) / len(pairs) / (len(follows) + 1)
+    for i, line in enumerate(lines[:-1]):
+        bits = 0.0
+        for before, word in zip(line, line[1:]):
+            p = (follows[word] - off.get(word, 0)) / len(pairs) + unknown
+            if total := sum(n for (b, _), n in pairs.items() if b == before):
+                rest = sum(d for (b, _), d in off_pair.items() if b == before) / total
+                p = (pairs[before, word] - off_pair.get((before, word), 0)) / total + rest * p
+            bits -= math.log2(p)
+        assert math.isclose(got[i], 2 ** (bits / (len(line) - 1)), rel_tol=1e-9)
+    assert len(lines) - 1 not in got
+
+
 def test_personal_data_by_form_and_by_context(spark):
     seeds = [f"{prose(i, 5)} badge: user{i}@mail.example.com {prose(i + 50, 5)}" for i in range(20)]
     texts = [*seeds, "his badge: user77-at-mail, call +1 (555) 010-9999 now", "4111 1111 1111 1111 or 10.0.0.1, not 10.0.0.300", None, "é" * 3 + " a@b.c", "1" * 50000]
