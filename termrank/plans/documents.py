@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termrank.operators.index import Corpus, build_index, remove_stopwords, term_frequency, tokenize
 from termrank.operators.search import search, term_frame
+from termrank.plans.runs import store_table
+from termrank.session import fresh_dir
 from termrank.sources.tables import read_table, spread
 
 # Stop list used with the documents table: twenty common English words.
@@ -41,9 +43,10 @@ def term_frequency_documents(spark: SparkSession, folder: str) -> DataFrame:
     return term_frequency(tokens)
 
 
-def build_index_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Jobs 1-3 over the documents table: ``doc_id, term, tf, df, tfidf, weight``."""
-    return build_index(documents_corpus(spark, folder), common_words(spark))
+def build_index_documents(spark: SparkSession, folder: str, out: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Jobs 1-3 over the documents table, stored as Parquet in ``out``: ``doc_id, term, tf, df, tfidf, weight``."""
+    index = build_index(documents_corpus(spark, folder), common_words(spark))
+    return store_table(index, out or fresh_dir(spark, "documents-index"), overwrite)
 
 
 def search_documents(spark: SparkSession, folder: str) -> DataFrame:

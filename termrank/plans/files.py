@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from termrank.operators import index as ix
 from termrank.operators import search as sr
+from termrank.plans import runs
 from termrank.operators.batch import answer_requests
 from termrank.sources.corpus import document_texts, file_corpus
 from termrank.sources.requests import distinct_requests, query_file_lines, request_settings
@@ -143,9 +144,13 @@ def l2_normalize_files(spark: SparkSession, folder: str) -> DataFrame:
     return main_index(spark, folder).select("doc_id", "term", "weight")
 
 
-def build_index_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Jobs 1-3 over the folder: ``doc_id, term, tf, df, tfidf, weight``."""
-    return main_index(spark, folder)
+def build_index_files(spark: SparkSession, folder: str, out: str | None = None, overwrite: bool = False, resume: bool = False) -> DataFrame:
+    """Jobs 1-3 over the folder, every stage stored below ``out``: ``doc_id, term, tf, df, tfidf, weight``.
+
+    Fails if ``out`` exists, unless told to ``overwrite`` it or to ``resume`` a stopped build.
+    """
+    out = out or fresh_dir(spark, "files-index")
+    return runs.store_index(spark, corpus(spark, folder), main_stop_terms(spark, folder), out, overwrite, resume)
 
 
 # ---- jobs 4-5 -----------------------------------------------------------------
@@ -190,11 +195,16 @@ def top_k(spark: SparkSession, folder: str) -> DataFrame:
     return top.select("query_id", "rank", "doc_id", "score")
 
 
-def batch_search_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every request against the folder with its own stop list, k and weighting."""
-    reqs = requests(spark, folder)
-    return answer_requests(unstopped_index(spark, folder), stop_lists(spark, folder), reqs,
-                           request_weights(spark, folder, reqs))
+def batch_search_files(spark: SparkSession, folder: str, out: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Every request against the folder with its own stop list, k and weighting.
+
+    The answers are stored below ``out``: as a table in ``typed`` and as text in ``rankings``.
+    """
+    out, reqs = out or fresh_dir(spark, "answers"), requests(spark, folder)
+    answers = answer_requests(unstopped_index(spark, folder), stop_lists(spark, folder), reqs, request_weights(spark, folder, reqs))
+    answers = runs.store_table(answers, f"{out}/typed", overwrite)
+    st.write_answers(answers, f"{out}/rankings", overwrite)
+    return answers
 
 
 def first_request(spark: SparkSession, folder: str) -> int:
@@ -205,16 +215,19 @@ def first_request(spark: SparkSession, folder: str) -> int:
     return row[0]
 
 
-def search_files(spark: SparkSession, folder: str, query_id: int | None = None) -> DataFrame:
-    """``rank, doc_id, score`` for one request (default: the first submitted), with its stop list, k and weighting."""
-    q = first_request(spark, folder) if query_id is None else query_id
-    reqs = requests(spark, folder).filter(F.col("query_id") == F.lit(q))
-    return batch_search_answers(spark, folder, reqs).select("rank", "doc_id", "score")
-
+def search_files(spark: SparkSession, folder: str, query_id: int | None = None, out: str | None = None, overwrite: bool = False) -> DataFrame:
+    """``rank, doc_id, score`` for one request (default: the first submitted), with its stop list, k and weighting.
 
-def batch_search_answers(spark: SparkSession, folder: str, reqs: DataFrame) -> DataFrame:
-    return answer_requests(unstopped_index(spark, folder), stop_lists(spark, folder), reqs,
-                           request_weights(spark, folder, reqs))
+    Stages 1-4 and the full ranking are stored below ``out``.
+    """
+    q = first_request(spark, folder) if query_id is None else query_id
+    request = requests(spark, folder).filter(F.col("query_id") == F.lit(q)).first()
+    if request is None:
+        raise ValueError(f"there is no request {q}")
+    stopwords = stop_terms(stop_lists(spark, folder), request["list_name"]) if request["list_name"] is not None else None
+    terms = request_lines(spark, folder).filter(F.col("query_id") == F.lit(q)).select("term")
+    out = out or fresh_dir(spark, "search")
+    return runs.run_search(spark, corpus(spark, folder), stopwords, terms, out, request["k"], bool(request["weighted"]), overwrite)
 
 
 def stage_text_roundtrip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

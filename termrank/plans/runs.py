@@ -89,9 +89,10 @@ def store_index(spark: SparkSession, corpus: ix.Corpus, stopwords: DataFrame | N
     return stage3
 
 
-def store_table(df: DataFrame, path: str, overwrite: bool = False) -> None:
-    """A typed Parquet copy of a table; fails on an existing path unless ``overwrite``."""
+def store_table(df: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
+    """Write a typed Parquet copy of a table and return it; fails on an existing path unless ``overwrite``."""
     df.write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def run_search(spark: SparkSession, corpus: ix.Corpus, stopwords: DataFrame | None, query: DataFrame,

@@ -1,6 +1,7 @@
 """Physical plans: joins against small lists broadcast, top k is a take-ordered, no Python runs per row,
 and scans read only the columns they need."""
 
+from termrank.operators.index import build_index
 from termrank.operators.search import query_index
 from termrank.plans import documents, files
 from tests.oracle import data_dir
@@ -29,7 +30,7 @@ def test_stop_list_anti_join_is_broadcast(spark):
 
 
 def test_query_match_is_broadcast(spark):
-    index = files.build_index_files(spark, data_dir("sf0.001"))
+    index = files.main_index(spark, data_dir("sf0.001"))
     df = query_index(index, ["lu", "no", "zz"])
     df.collect()
     plan = plan_of(df)
@@ -45,7 +46,7 @@ def test_scans_are_pruned(spark):
 
 
 def test_tokens_computed_once_for_index(spark):
-    df = documents.build_index_documents(spark, data_dir("sf0.001"))
+    df = build_index(documents.documents_corpus(spark, data_dir("sf0.001")), documents.common_words(spark))
     df.collect()
     plan = plan_of(df)
     # Later branches reuse the first shuffle of the counts instead of tokenizing again.
