@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the request analytics, used by the tests."""
 
+from termrank.plans.documents_sql import DOCUMENT_INDEX_CTES
 from termrank.plans.files_sql import (
     FILE_INDEX_CTES, LIST_INDEX_CTES, LIST_RANKING_CTES, OWN_LIST_REQUEST_CTES, TOP_K,
 )
@@ -93,3 +94,19 @@ FREE_TEXT_QUERY_SEARCH = FILE_INDEX_CTES + OWN_LIST_REQUEST_CTES + LIST_INDEX_CT
     SELECT query_id, lst, k, term, CASE WHEN any_value(weighted) THEN count(*) ELSE 1 END::BIGINT AS query_weight
     FROM qtok GROUP BY query_id, lst, k, term
 )""" + LIST_RANKING_CTES + "SELECT query_id, rank, doc_id, score FROM ranked WHERE rank <= k"
+
+SEARCH_DOCUMENTS_BATCH = DOCUMENT_INDEX_CTES + r"""
+, req AS (
+    SELECT DISTINCT query_id, greatest(coalesce(k, 5), 0) AS k, coalesce(weighted, false) AS weighted FROM queries
+), qw AS (
+    SELECT l.query_id, r.k, l.line AS term, CASE WHEN r.weighted THEN count(*) ELSE 1 END AS query_weight
+    FROM (SELECT DISTINCT query_id, line_no, line FROM query_lines) l JOIN req r USING (query_id)
+    GROUP BY l.query_id, r.k, r.weighted, l.line
+), scores AS (
+    SELECT query_id, k, doc_id, sum(weight * query_weight) AS score FROM idx JOIN qw USING (term)
+    GROUP BY query_id, k, doc_id HAVING sum(weight * query_weight) <> 0
+), ranked AS (
+    SELECT *, (row_number() OVER (PARTITION BY query_id ORDER BY round(score, 12) DESC, doc_id))::INTEGER AS rank FROM scores
+)
+SELECT query_id, rank, doc_id, score FROM ranked WHERE rank <= k
+"""

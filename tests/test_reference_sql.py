@@ -40,7 +40,7 @@ CASES += [(getattr(reports, n), getattr(reports_sql, n.upper())) for n in (
     "at_sign_terms", "document_profiles", "index_size_by_stop_list")]
 CASES += [(getattr(requests, n), getattr(requests_sql, n.upper())) for n in (
     "query_term_diagnostics", "empty_result_queries", "client_query_stats", "identical_query_groups",
-    "stoplist_ranking_overlap", "free_text_query_search")]
+    "stoplist_ranking_overlap", "free_text_query_search", "search_documents_batch")]
 CASES += [(getattr(changes, n), getattr(changes_sql, n.upper())) for n in (
     "apply_corpus_changes", "index_changed_corpus", "changed_corpus_search")]
 CASES += [(getattr(similarity, n), getattr(similarity_sql, n.upper())) for n in (
