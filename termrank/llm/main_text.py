@@ -107,11 +107,11 @@ class Page:
         close(len(page.markup), 0)
         return page
 
-    def subtrees(self) -> dict[int, Element]:
-        """Hashes of the elements that can belong to a template: all but paragraphs of an article and what holds the page."""
-        return {
-            xxhash.xxh64_intdigest(self.markup[e.start : e.end]) - 2**63: e for e in self.elements
-            if e.tag not in ("html", "body", "main", "article") and not (e.inside_article and e.tag in _PROSE)}
+    def subtrees(self) -> list[tuple[int, Element]]:
+        """The elements that can belong to a template, each with its hash: all but paragraphs of an article and what holds the page."""
+        return [
+            (xxhash.xxh64_intdigest(self.markup[e.start : e.end]) - 2**63, e) for e in self.elements
+            if e.tag not in ("html", "body", "main", "article") and not (e.inside_article and e.tag in _PROSE)]
 
     def content(self) -> int:
         """A hash of the page's article, or of all its text."""
@@ -119,7 +119,7 @@ class Page:
 
     def text(self, template: set[int]) -> str:
         """The main text with the subtrees of ``template`` deleted."""
-        return "\n\n".join(self._region([e for key, e in self.subtrees().items() if key in template] if template else []))
+        return "\n\n".join(self._region([e for key, e in self.subtrees() if key in template] if template else []))
 
     def _region(self, deleted: list[Element]) -> list[str]:
         dropped = bytearray(len(self.blocks))
@@ -149,7 +149,7 @@ def _subtree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         pages = [Page.parse(text) for text in batch.column("_html").to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [batch.column("_host"), pa.array([p.content() for p in pages], pa.int64()),
-             pa.array([list(p.subtrees()) for p in pages], pa.list_(pa.int64()))],
+             pa.array([list({key for key, _ in p.subtrees()}) for p in pages], pa.list_(pa.int64()))],
             ["_host", "content", "subtrees"])
 
 

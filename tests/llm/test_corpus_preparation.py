@@ -153,6 +153,14 @@ def test_template_and_side_elements_go(spark):
     assert got[98].text == got[99].text == ""
 
 
+def test_template_goes_from_every_place_on_a_page(spark):
+    box = "<div class=x>Join our club</div>"
+    rows = [(i, "http://h.example/p", f"{box}<p>{prose(i, 9)}</p>{box}") for i in range(6)]
+    rows += [(i, "http://h.example/p", f"<article>{box}<p>{prose(i, 9)}</p>{box}</article>") for i in range(6, 12)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: prose(i, 9) for i in range(12)}
+
+
 def test_edited_counts_equal_a_fresh_encoding():
     counter = token_counts.PieceCounter(token_counts.read_ranks())
     random.seed(6)
