@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from termrank.llm.scratch import Scratch
 from termrank.sources.tables import read_table
 
-# A subtree belongs to a host's template if it stands on at least this many pages and this share of them.
-TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.05
+# A subtree belongs to a host's template if it stands on at least this many of its pages, however many the host has.
+TEMPLATE_PAGES = 5
 
 # Elements whose content is no text of the page.
 _SILENT = "script|style|noscript|template|textarea|title|select|svg|iframe|object|button"
@@ -108,10 +108,14 @@ class Page:
         return page
 
     def subtrees(self) -> list[tuple[int, Element]]:
-        """The elements that can belong to a template, each with its hash: all but paragraphs of an article and what holds the page."""
+        """The elements that can belong to a template, each with its hash.
+
+        These are all but paragraphs of an article, what holds the page, and what has no text outside side elements.
+        """
+        side = self._covered(e for e in self.elements if e.side)
         return [
             (xxhash.xxh64_intdigest(self.markup[e.start : e.end]) - 2**63, e) for e in self.elements
-            if e.tag not in ("html", "body", "main", "article") and not (e.inside_article and e.tag in _PROSE)]
+            if e.tag not in ("html", "body", "main", "article") and not (e.inside_article and e.tag in _PROSE) and side.find(0, e.first, e.last) >= 0]
 
     def content(self) -> int:
         """A hash of the page's article, or of all its text."""
@@ -121,15 +125,17 @@ class Page:
         """The main text with the subtrees of ``template`` deleted."""
         return "\n\n".join(self._region([e for key, e in self.subtrees() if key in template] if template else []))
 
+    def _covered(self, elements: Iterable[Element]) -> bytearray:
+        """1 for every block of text in one of ``elements``, else 0."""
+        covered = bytearray(len(self.blocks))
+        for element in elements:
+            covered[element.first : element.last] = b"\1" * (element.last - element.first)
+        return covered
+
     def _region(self, deleted: list[Element]) -> list[str]:
-        dropped = bytearray(len(self.blocks))
-        for element in [*deleted, *(e for e in self.elements if e.side)]:
-            dropped[element.first : element.last] = b"\1" * (element.last - element.first)
+        dropped = self._covered([*deleted, *(e for e in self.elements if e.side)])
         for tag in ("article", "main"):
-            inside = bytearray(len(self.blocks))
-            for element in self.elements:
-                if element.tag == tag:
-                    inside[element.first : element.last] = b"\1" * (element.last - element.first)
+            inside = self._covered(e for e in self.elements if e.tag == tag)
             if any(i and not d for i, d in zip(inside, dropped)):
                 return [b for b, i, d in zip(self.blocks, inside, dropped) if i and not d]
         return [b for b, d in zip(self.blocks, dropped) if not d]
@@ -148,26 +154,24 @@ def _subtree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         pages = [Page.parse(text) for text in batch.column("_html").to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("_host"), pa.array([p.content() for p in pages], pa.int64()),
+            [batch.column("_host"), batch.column("_page"), pa.array([p.content() for p in pages], pa.int64()),
              pa.array([list({key for key, _ in p.subtrees()}) for p in pages], pa.list_(pa.int64()))],
-            ["_host", "content", "subtrees"])
+            ["_host", "_page", "content", "subtrees"])
 
 
-def site_templates(pages: DataFrame, scratch: Scratch) -> DataFrame:
-    """``_host, template``: hashes of the subtrees that recur on a host's pages.
+def page_templates(pages: DataFrame, scratch: Scratch) -> DataFrame:
+    """``_host, _page, template``: for each page, the hashes of its subtrees that recur on its host's pages.
 
-    At least one in twenty pages shows each of them, so a host's list is never
-    longer than twenty times the subtrees of an average page. Subtrees that only
-    stand on copies of one page are no template.
+    A page's list is never longer than its own subtrees, however large the host.
+    Subtrees that only stand on copies of one page are no template.
     """
-    rows = pages.select("_host", "_html").mapInArrow(_subtree_rows, "_host string, content long, subtrees array<long>")
-    # The hash NULL counts the pages themselves.
-    counted = scratch.store(rows.select("_host", "content", F.explode(F.concat("subtrees", F.array(F.lit(None).cast("long")))).alias("subtree")).groupBy(
-        "_host", "subtree").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("varied")), "subtrees")
-    sizes = counted.filter("subtree is null").select(F.col("_host").alias("_of"), F.col("n").alias("n_pages"))
-    frequent = counted.filter(F.col("subtree").isNotNull() & F.col("varied") & (F.col("n") >= TEMPLATE_PAGES))
-    shared = frequent.join(sizes, F.col("_host").eqNullSafe(F.col("_of"))).filter(F.col("n") >= TEMPLATE_SHARE * F.col("n_pages"))
-    return scratch.store(shared.groupBy("_host").agg(F.collect_list("subtree").alias("template")), "templates")
+    rows = pages.select("_host", "_page", "_html").mapInArrow(_subtree_rows, "_host string, _page long, content long, subtrees array<long>")
+    found = scratch.store(rows.select("_host", "_page", "content", F.explode("subtrees").alias("subtree")), "subtrees")
+    counted = found.groupBy("_host", "subtree").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("varied"))
+    # Stored, the table has a measured size: Spark sends it to all tasks if it is small and else splits hot subtrees.
+    recurring = scratch.store(counted.filter(F.col("varied") & (F.col("n") >= TEMPLATE_PAGES)).select("_host", "subtree"), "recurring")
+    matched = found.join(recurring, ["_host", "subtree"]).groupBy("_host", "_page").agg(F.collect_set("subtree").alias("template"))
+    return scratch.store(matched, "templates")
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -179,9 +183,10 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     scratch = Scratch(pages.sparkSession, "main-text")
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     kept = [c for c in pages.columns if c not in (html_col, "text", "n_chars")]
-    hosted = pages.select(*kept, host.alias("_host"), F.col(html_col).alias("_html"))
-    templates = site_templates(hosted, scratch)
-    joined = hosted.join(templates, "_host", "left").select(*kept, "_html", "template")
+    # Equal pages of a host have one key, as they have one template.
+    hosted = pages.select(*kept, host.alias("_host"), F.xxhash64(html_col).alias("_page"), F.col(html_col).alias("_html"))
+    templates = page_templates(hosted, scratch)
+    joined = hosted.join(templates, ["_host", "_page"], "left").select(*kept, "_html", "template")
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -161,6 +161,12 @@ def test_template_goes_from_every_place_on_a_page(spark):
     assert {r.page_id: r.text for r in got} == {i: prose(i, 9) for i in range(12)}
 
 
+def test_template_of_a_few_pages_goes_on_a_large_host(spark):
+    rows = [(i, "http://h.example/p", f"<p>{prose(i, 9)}</p>" + "<div>Join our club</div>" * (i < 6)) for i in range(200)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: prose(i, 9) for i in range(200)}
+
+
 def test_edited_counts_equal_a_fresh_encoding():
     counter = token_counts.PieceCounter(token_counts.read_ranks())
     random.seed(6)
