@@ -23,8 +23,8 @@ from termrank.sources.tables import read_table
 
 # Trusted texts are dealt into so many folds; the first sets the thresholds, the others train the model.
 FOLDS = 5
-# A text is kept up to this quantile of the held-out trusted texts' perplexity in its language, times the margin.
-QUANTILE, MARGIN = 0.99, 1.25
+# A text is kept up to this quantile of the held-out trusted texts' perplexity in its language.
+QUANTILE = 0.99
 # Words of usual text that every text is taken to have besides its own, so that one rare word does not condemn a short text.
 USUAL_WORDS = 30
 # Stands before and after a text, and the term that each text has once a word.
@@ -150,7 +150,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id"
     scored = scratch.store(rows.join(scores, "_key", "left"), "scored")
     limits = scored.filter(held_out).join(ids, "doc_id", "left_semi").groupBy(F.col("lang").alias("_lang")).agg(
         F.percentile_approx("perplexity", 0.5, 10000).alias("_usual"),
-        (F.percentile_approx("perplexity", QUANTILE, 10000) * MARGIN).alias("_own"))
+        F.percentile_approx("perplexity", QUANTILE, 10000).alias("_own"))
     limits = scratch.store(limits, "limits")
     largest = limits.agg(F.max("_own").alias("_largest"))
     judged = scored.join(limits, scored["lang"].eqNullSafe(limits["_lang"]), "left").join(F.broadcast(largest))

@@ -187,6 +187,13 @@ def test_language_model_tells_held_out_prose_from_junk(spark):
     assert len(kept & set(range(200, 400))) >= 195 and not kept & set(range(400, 450))
 
 
+def test_threshold_is_the_quantile_of_held_out_texts(spark):
+    docs = documents(spark, [prose(i, 80) for i in range(400)])
+    got = language_model.classify_quality(docs, docs.select("doc_id")).join(docs.select("doc_id", F.xxhash64("text").alias("key")), "doc_id").collect()
+    held_out = sorted(r.perplexity for r in got if r.key % language_model.FOLDS == 0)
+    assert {r.threshold for r in got} == {held_out[math.ceil(language_model.QUANTILE * len(held_out)) - 1]}
+
+
 def test_perplexity_equals_the_interpolated_formula(spark):
     texts = [prose(i, 40) for i in range(30)] + ["one", None]
     docs = documents(spark, texts).selectExpr("doc_id _key", "text _text")
