@@ -4,7 +4,8 @@ All test items share one automaton of word sequences. A document's words stream
 through it, and the length of the longest run that also occurs in some item is
 known at every word. Where that run holds a whole window of an item, the words
 are hits. Streaming is entered only near places where three words of an item
-stand together, which every window must show at a regular distance.
+stand together, which every window must show at a regular distance. Where the
+items are too many for one automaton, the documents meet them part by part.
 """
 
 from __future__ import annotations
@@ -14,16 +15,18 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termrank.llm.hashing import texts_of
+from termrank.llm.scratch import Scratch
 from termrank.sources.tables import read_table
 
 WINDOW_WORDS = 13
 # A document counts as contaminated when at least one word in this many is a hit.
 COVERAGE = 20
-# Every task holds the automaton, so a set of test items may have this many bytes of text.
+# Every task holds an automaton, so one is made for each part of the test items with this many bytes of text.
 MAX_ITEM_BYTES = 32 << 20
 
 # Words are runs of digits, letters and all characters beyond ASCII; A-Z count as a-z.
@@ -154,12 +157,53 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _automaton(items: DataFrame, id_col: str, text_col: str, window: int) -> ItemAutomaton:
-    size = items.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    if size > MAX_ITEM_BYTES:
-        raise ValueError(f"the test items have {size} bytes of text; pass them in parts of at most {MAX_ITEM_BYTES}")
-    rows = items.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.col(text_col).cast("binary")).toLocalIterator()
-    return ItemAutomaton.build(((item_id, None if text is None else bytes(text)) for item_id, text in rows), window)
+def _parts(items: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[str, bytes]]]:
+    """The items' ids and texts, at most MAX_ITEM_BYTES of text at a time unless one item has more; one empty part if there are none."""
+    part, size = [], 0
+    for item_id, text in items.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.col(text_col).cast("binary")).toLocalIterator():
+        text = bytes(text or b"")
+        if part and size + len(text) > MAX_ITEM_BYTES:
+            yield part
+            part, size = [], 0
+        part.append((item_id, text))
+        size += len(text)
+    yield part
+
+
+def _hits(automaton: ItemAutomaton, batch: pa.RecordBatch, text_col: str) -> Iterator[tuple[bytes, int, list[tuple[int, int]], set[str]]]:
+    """Each text with its number of words, and its hit spans and item ids united with those of earlier parts."""
+    earlier = zip(batch.column("_spans").to_pylist(), batch.column("_ids").to_pylist())
+    for text, (spans, ids) in zip(texts_of(batch.column(text_col).cast(pa.binary())), earlier):
+        words = words_of(raw := text.tobytes())
+        more, found = automaton.find(words)
+        yield raw, len(words), _merged([*map(tuple, spans or ()), *more]), found.union(ids or ())
+
+
+def _before_last_part(docs: DataFrame, text_col: str, parts: Iterator[list[tuple[str, bytes]]], window: int) -> tuple[DataFrame, Broadcast]:
+    """``docs`` with the hits of all parts but the last in ``_spans`` and ``_ids``, and the automaton of the last.
+
+    The documents are stored after each part, so a task never holds two automata.
+    """
+    context, scratch = docs.sparkSession.sparkContext, Scratch(docs.sparkSession, "test-items")
+    marked = docs.withColumns({"_spans": F.lit(None).cast("array<array<int>>"), "_ids": F.lit(None).cast("array<string>")})
+    shared = context.broadcast(ItemAutomaton.build(next(parts), window))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = shared.value
+        for batch in batches:
+            found = [(spans, sorted(ids)) for _, _, spans, ids in _hits(automaton, batch, text_col)]
+            for name, values in zip(("_spans", "_ids"), zip(*found) if found else ((), ())):
+                at = batch.schema.get_field_index(name)
+                batch = batch.set_column(at, batch.schema.field(at), pa.array(values, batch.schema.field(at).type))
+            yield batch
+
+    for at, part in enumerate(parts):
+        marked = scratch.store(marked.mapInArrow(mark, marked.schema), f"part-{at}")
+        if at:
+            scratch.drop(f"part-{at - 1}")
+        shared.unpersist()
+        shared = context.broadcast(ItemAutomaton.build(part, window))
+    return marked, shared
 
 
 def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -169,25 +213,23 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     A NULL or empty text has no words; an item without words matches nothing.
     One row is returned for each row of ``docs``, repeated and NULL ids included.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_automaton(items, item_id_col, item_text_col, window))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("_text"))
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    marked, shared = _before_last_part(texts, "_text", _parts(items, item_id_col, item_text_col), window)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = shared.value
         for batch in batches:
             n_words, n_hit, ids = [], [], []
-            for text in texts_of(batch.column("_text")):
-                words = words_of(text.tobytes())
-                spans, found = automaton.find(words)
-                n_words.append(len(words))
+            for _, n, spans, found in _hits(automaton, batch, "_text"):
+                n_words.append(n)
                 n_hit.append(sum(end - start for start, end in spans))
                 ids.append(sorted(found))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(ids, pa.list_(pa.string()))],
                 ["doc_id", "n_words", "n_hit", "items"])
 
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("_text"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(scan, f"doc_id {id_type}, n_words long, n_hit long, items array<string>")
+    return marked.mapInArrow(scan, f"doc_id {id_type}, n_words long, n_hit long, items array<string>")
 
 
 def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
@@ -208,25 +250,24 @@ def decontaminate(docs: DataFrame, items: DataFrame, text_col: str = "text", ite
     A document with one hit word in ``coverage`` or more is removed; from others
     the matching spans are cut. Texts without a hit, NULL ones too, stay as they are.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_automaton(items, item_id_col, item_text_col, window))
+    marked, shared = _before_last_part(docs, text_col, _parts(items, item_id_col, item_text_col), window)
+    columns = docs.columns
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = shared.value
         for batch in batches:
             at = batch.schema.get_field_index(text_col)
             column, keep, changed = batch.column(at), [], {}
-            for i, text in enumerate(texts_of(column.cast(pa.binary()))):
-                words = words_of(raw := text.tobytes())
-                spans, _ = automaton.find(words)
+            for i, (raw, n_words, spans, _) in enumerate(_hits(automaton, batch, text_col)):
                 hit = sum(end - start for start, end in spans)
-                keep.append(not hit or coverage * hit < len(words))
+                keep.append(not hit or coverage * hit < n_words)
                 if hit and keep[-1]:
                     changed[i] = _without(raw, spans).decode()
             if changed:
                 column = pa.array([changed.get(i, old) for i, old in enumerate(column.to_pylist())], column.type)
-            yield batch.set_column(at, batch.schema.field(at), column).filter(pa.array(keep, pa.bool_()))
+            yield batch.set_column(at, batch.schema.field(at), column).select(columns).filter(pa.array(keep, pa.bool_()))
 
-    return docs.mapInArrow(clean, docs.schema)
+    return marked.mapInArrow(clean, docs.schema)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,6 +87,17 @@ def test_decontamination_cuts_spans_and_drops_copies(spark):
     assert set(out) == {0, 2, 3} and out[0] == prose(12, 500) + " | ! end" and out[2] == prose(13, 50)
 
 
+def test_items_in_parts_give_the_hits_of_all(spark, monkeypatch):
+    run = prose(11, 60).split()
+    items = spark.createDataFrame([(f"q{i}", " ".join(run[i * 10 : i * 10 + 20])) for i in range(5)], "item_id string, text string")
+    docs = documents(spark, [f"{prose(12, 900)} {' '.join(run[:40])} end", " ".join(run), prose(13, 50), None, ""])
+    results = lambda: [sorted(map(str, out.collect())) for out in (decontamination.contamination(docs, items), decontamination.decontaminate(docs, items))]
+    whole = results()
+    monkeypatch.setattr(decontamination, "MAX_ITEM_BYTES", 170)
+    assert len(list(decontamination._parts(items, "item_id", "text"))) >= 3
+    assert results() == whole and "n_hit=60, items=['q0', 'q1', 'q2', 'q3', 'q4']" in "".join(whole[0])
+
+
 def test_statistics_and_outliers(spark):
     usual = [prose(i, 100) for i in range(300)]
     texts = [*usual, " # ".join(prose(400, 100).split()), "a b c d " * 30, "line one\nline one\n" + prose(401, 60), None]
