@@ -25,9 +25,16 @@ def keep_usual_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies; a NULL id stays."""
-    copies = near_duplicates(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(Scratch(spark, "copies").store(copies, "copies"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of every group of near copies, with the smallest id; a NULL id only where the group has no other.
+
+    Rows are told apart by a number of their own, as ids can repeat with the same or another text.
+    """
+    scratch = Scratch(spark, "copies")
+    # Stored, so that a row has the same number whenever it is read.
+    rows = scratch.store(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    keyed = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("doc_id"), "text")
+    copies = near_duplicates(keyed).filter(~F.col("kept")).select("doc_id._row")
+    return rows.join(scratch.store(copies, "copies"), "_row", "left_anti").select(*docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -261,6 +261,15 @@ def test_odd_and_empty_tables(spark, empty):
     assert mixing.mix_sources(docs).count() >= 0
 
 
+def test_one_row_of_near_copies_stays_where_ids_repeat(spark):
+    a, b, c = (prose(i, 80) for i in range(3))
+    rows = [(1, a), (2, a + " more"), (2, b), (3, c), (3, c), (None, c), (4, ""), (4, ""), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], DOCUMENTS)
+    out = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert out.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in out.collect()) == Counter([(1, a), (2, b), (3, c), (4, ""), (4, ""), (None, None)])
+
+
 def test_pipeline_keeps_columns_and_one_copy(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
     out = corpus_pipeline.run(spark, folder)
