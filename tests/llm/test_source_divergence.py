@@ -48,14 +48,14 @@ def test_equals_a_plain_count(spark):
 
 def test_tallies_add_up_to_the_same_in_many_pieces(monkeypatch):
     choose = random.Random(8)
-    rows = {"lang": choose.choices(["en", ""], k=200), "source": choose.choices("abc", k=200),
+    rows = {"owner": [lang << source_divergence.SOURCE_BITS | source for lang in (1, 2) for source in choose.choices(range(3), k=100)],
             "_text": [" ".join(choose.choices(["an", "ande", "andes", "x" * 40, "É"], k=choose.randint(0, 9))).encode() for _ in range(200)]}
 
     def total():
         sums = Counter()
         for batch in source_divergence._tallies(iter(pa.table(rows).to_batches(max_chunksize=60))):
             for row in batch.to_pylist():
-                sums[row["lang"], row["source"], row["level"], row["prefix"]] += row["n"]
+                sums[row["owner"], row["level"], row["prefix"]] += row["n"]
         return sums
 
     whole = total()
