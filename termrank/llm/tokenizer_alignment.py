@@ -33,13 +33,13 @@ from termrank.llm.scratch import Scratch
 from termrank.sources.tables import read_table
 
 # Text that is aligned in one go.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 # Tokens of the first tokenizer that a stretch of a long document has.
 STRETCH = 256
 # Groups with more links than this are counted by distinct tokens, not link by link.
 MANY_LINKS = 4096
 # Words whose tokens a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 # Pairs of tokens that are sent to every task: some 50 MB. Where the corpus has more, texts and pairs are joined by a shuffle.
 SENT_PAIRS = 2_000_000
 # Token ids fit in so many bits, as do the documents aligned in one go.
