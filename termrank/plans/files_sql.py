@@ -82,7 +82,7 @@ L2_NORMALIZE_FILES = FILE_INDEX_CTES + "SELECT doc_id, term, weight FROM idx"
 BUILD_INDEX_FILES = FILE_INDEX_CTES + "SELECT doc_id, term, tf, df, tfidf, weight FROM idx"
 
 # Query weights per query file: 1, or the line count when its request is weighted.
-_WEIGHTS = r"""
+SCORING_CTES = r"""
 , qw AS (
     SELECT l.query_id, l.term,
            CASE WHEN coalesce(any_value(r.weighted), false) THEN count(*) ELSE 1 END::BIGINT AS query_weight
@@ -98,15 +98,15 @@ _WEIGHTS = r"""
 )
 """
 
-QUERY_WEIGHTS = FILE_INDEX_CTES + _WEIGHTS + "SELECT query_id, term, query_weight FROM qw"
+QUERY_WEIGHTS = FILE_INDEX_CTES + SCORING_CTES + "SELECT query_id, term, query_weight FROM qw"
 
-MATCH_QUERY = FILE_INDEX_CTES + _WEIGHTS + "SELECT query_id, doc_id, term, weight, query_weight FROM matched"
+MATCH_QUERY = FILE_INDEX_CTES + SCORING_CTES + "SELECT query_id, doc_id, term, weight, query_weight FROM matched"
 
-SCORE_DOCUMENTS = FILE_INDEX_CTES + _WEIGHTS + "SELECT query_id, doc_id, score FROM scores"
+SCORE_DOCUMENTS = FILE_INDEX_CTES + SCORING_CTES + "SELECT query_id, doc_id, score FROM scores"
 
-RANK_DOCUMENTS = FILE_INDEX_CTES + _WEIGHTS + "SELECT query_id, rank, doc_id, score FROM ranked"
+RANK_DOCUMENTS = FILE_INDEX_CTES + SCORING_CTES + "SELECT query_id, rank, doc_id, score FROM ranked"
 
-TOP_K = FILE_INDEX_CTES + _WEIGHTS + r"""
+TOP_K = FILE_INDEX_CTES + SCORING_CTES + r"""
 SELECT r.query_id, r.rank, r.doc_id, r.score
 FROM ranked r JOIN reqs q USING (query_id)
 WHERE r.rank <= greatest(coalesce(q.k, 5), 0)

@@ -3,7 +3,7 @@
 import pytest
 
 from termrank.plans import (
-    changes, changes_sql, documents, documents_sql, files, files_sql, reports, reports_sql, requests, requests_sql, similarity, similarity_sql,
+    answers, answers_sql, changes, changes_sql, documents, documents_sql, files, files_sql, reports, reports_sql, requests, requests_sql, similarity, similarity_sql,
     stored, stored_sql,
 )
 from tests.oracle import assert_same_rows, data_dir
@@ -46,6 +46,9 @@ CASES += [(getattr(changes, n), getattr(changes_sql, n.upper())) for n in (
 CASES += [(getattr(similarity, n), getattr(similarity_sql, n.upper())) for n in (
     "more_like_this", "similar_document_pairs", "near_duplicate_documents")]
 
+CASES += [(getattr(answers, n), getattr(answers_sql, n.upper())) for n in (
+    "monthly_search_replay", "copy_free_search", "search_with_snippets", "phrase_search", "expanded_query_search")]
+
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[f"{c[0].__module__.rsplit('.', 1)[-1]}.{c[0].__name__}" for c in CASES])
