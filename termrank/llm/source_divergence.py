@@ -38,7 +38,7 @@ TOP_TERMS = 50
 # Bytes of the first level's prefixes.
 FIRST_BYTES = 4
 # Text that is counted in one go, and tallies that a task gathers before it passes them on.
-PIECE_BYTES, MAX_TALLIES = 4 << 20, 2_000_000
+PIECE_BYTES, MAX_TALLIES = 4 << 20, 1_000_000
 # Owners of tallies are numbers: a language's above these bits, its source's below. More levels than LEVELS no text can fill.
 SOURCE_BITS, LEVELS = 32, 64
 # Stands after a complete term; no term holds it.
@@ -105,8 +105,9 @@ def _counted(texts: list[np.ndarray], owners: np.ndarray) -> Iterator[pa.Table]:
 
 
 def _added_up(tables: list[pa.Table]) -> Iterator[pa.RecordBatch]:
-    """One tally for each owner, level and prefix."""
+    """One tally for each owner, level and prefix; empties ``tables``."""
     whole = pa.concat_tables(tables).combine_chunks()
+    tables.clear()
     codes, names = _codes(whole["prefix"].combine_chunks())
     owners, owner = np.unique(whole["owner"].to_numpy(), return_inverse=True)
     keys = (owner * LEVELS + whole["level"].to_numpy()) * len(names) + codes
@@ -134,7 +135,6 @@ def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 start, size, texts = at, 0, []
                 if sum(map(len, waiting)) > MAX_TALLIES:
                     yield from _added_up(waiting)
-                    waiting.clear()
     if waiting:
         yield from _added_up(waiting)
 
