@@ -58,7 +58,7 @@ def document_keywords(spark: SparkSession, folder: str, per_document: int = 10)
     """``doc_id, rank, term, weight``: each document's highest-weighted terms (NULL and 0 weights ignored)."""
     index = files.main_index(spark, folder).filter(F.col("weight").isNotNull() & (F.col("weight") > 0))
     order = [F.round(F.col("weight"), 12).desc(), F.col("term").asc()]
-    top = first_ranked(index.select("doc_id", "term", "weight"), ["doc_id"], per_document, order=order)
+    top = first_ranked(index.select("doc_id", "term", "weight"), ["doc_id"], per_document, order=order, salt_col="term")
     return top.select("doc_id", "rank", "term", "weight")
 
 

@@ -9,6 +9,7 @@ from termrank.operators import index as ix
 from termrank.operators import search as sr
 from termrank.plans import runs
 from termrank.sources.corpus import read_corpus_folder
+from termrank.sources.stages import parse_stage_lines
 from termrank.sources.versions import read_latest, write_version
 from termrank.streaming import jobs
 
@@ -112,3 +113,10 @@ def test_limits_of_any_size_share_a_plan(spark):
     limits = spark.createDataFrame([(0, 0), (1, 5), (2, 20000)], "query_id long, k int")
     found = sr.top_k(scores.join(limits, "query_id"), F.col("k"), ["query_id"], max_k=20000)
     assert {r.query_id: r.n for r in found.groupBy("query_id").agg(F.count("*").alias("n")).collect()} == {1: 5, 2: 10}
+
+
+def test_stored_values_are_checked_to_their_last_character(spark):
+    # Lines made up for the test: an exponent with a plus sign, and values followed by a carriage return.
+    lines = [(1, "f", "a@d\t3"), (1, "f", "b@d\t3\r"), (2, "f", "a@d\t1.5E+2"), (2, "f", "b@d\t1.5\r"), (4, "f", "d\t0.5\r")]
+    rows = parse_stage_lines(spark.createDataFrame(lines, "stage int, stage_file string, line string"))
+    assert sorted((r.stage, r.term, r.value) for r in rows.collect()) == [(1, "a", 3.0), (2, "a", 150.0)]
