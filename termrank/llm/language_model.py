@@ -1,23 +1,24 @@
-"""Text quality by the perplexity of an interpolated modified Kneser-Ney model of word pairs.
-
-The logarithm of a word's interpolated probability after another is a sum: what
-every word costs, what the word by itself changes, what the word before it
-changes, and what the pair changes. The model is therefore one table of terms
-(words and pairs) with a number each, and it grows with the trusted texts. A
-document's perplexity comes from joining its terms with that table and adding up.
-Both sides are dealt out by term; neither is ever sent whole to a task.
+"""Text quality by the perplexity of an interpolated modified Kneser-Ney model of letters.
+
+The model predicts every byte of a text from up to four before it. The logarithm
+of an interpolated probability is a sum: each run of one to five bytes adds what it
+changes as the end of a run, and what it changes as the context of the next byte.
+The model is therefore one table of runs with a number each. It is made from all
+trusted texts and grows with their language, not with their length. A document's
+perplexity comes from joining its runs with that table and adding up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termrank.llm.hashing import PIECE_BYTES, texts_of, word_hashes
+from termrank.llm.hashing import PIECE_BYTES, texts_of
 from termrank.llm.scratch import Scratch
 from termrank.sources.tables import read_table
 
@@ -27,104 +28,143 @@ FOLDS = 5
 QUANTILE = 0.99
 # Words of usual text that every text is taken to have besides its own, so that one rare word does not condemn a short text.
 USUAL_WORDS = 30
-# Stands before and after a text, and the term that each text has once a word.
-BORDER, EVERY_WORD = np.uint64(1), np.uint64(2)
-
-
-def _bordered(text: np.ndarray) -> np.ndarray:
-    """Hashes of a text's words between two borders."""
-    return np.concatenate(([BORDER], word_hashes(text)[1], [BORDER]))
-
-
-def _longs(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64))
-
-
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Neighbouring words, counted over about a megabyte of texts at a time."""
-    def counted(waiting: list[np.ndarray]) -> pa.RecordBatch:
-        pairs = pa.table([_longs(np.concatenate([w[:-1] for w in waiting])), _longs(np.concatenate([w[1:] for w in waiting]))], ["before", "word"])
-        found = pairs.group_by(["before", "word"]).aggregate([([], "count_all")])
-        return found.select(["before", "word", "count_all"]).rename_columns(["before", "word", "n"]).combine_chunks().to_batches()[0]
+# The longest runs of the model, in bytes.
+ORDER = 5
+# The model is sent to the tasks in shards of about so many runs, one after another.
+SHARD_RUNS = 4_000_000
+
+# A run is a number of ORDER symbols, the first one highest; shorter runs end in zeros. Bytes are the symbols 1 to 256.
+SYMBOL_BITS = 9
+START, END = 257, 258
+_LAST = [((1 << SYMBOL_BITS) - 1) << SYMBOL_BITS * (ORDER - k) for k in range(1, ORDER + 1)]
+_ALL = (1 << SYMBOL_BITS * ORDER) - 1
+
+
+def _runs(text: np.ndarray) -> Iterator[np.ndarray]:
+    """The longest run from each place of a text between its start and end, a piece of the text at a time."""
+    symbols = np.zeros(len(text) + 1 + ORDER, dtype=np.uint16)
+    symbols[0], symbols[len(text) + 1] = START, END
+    np.add(text, 1, out=symbols[1 : len(text) + 1], dtype=np.uint16)
+    for at in range(0, len(text) + 2, PIECE_BYTES):
+        n = min(PIECE_BYTES, len(text) + 2 - at)
+        runs = np.zeros(n, dtype=np.int64)
+        for i in range(at, at + ORDER):
+            runs <<= SYMBOL_BITS
+            runs |= symbols[i : i + n]
+        yield runs
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The longest runs of all texts, counted over about a megabyte at a time."""
+    def batch_of(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(a) for a in np.unique(np.concatenate(waiting), return_counts=True)], ["run", "n"])
 
     for batch in batches:
         waiting, size = [], 0
         for text in texts_of(batch.column("_text")):
-            words = _bordered(text)
-            if len(words) > 2:
-                waiting.append(words)
-                size += len(text)
-            if size >= PIECE_BYTES:
-                yield counted(waiting)
-                waiting, size = [], 0
+            for runs in _runs(text) if len(text) else ():
+                waiting.append(runs)
+                size += len(runs)
+                if size >= PIECE_BYTES:
+                    yield batch_of(waiting)
+                    waiting, size = [], 0
         if waiting:
-            yield counted(waiting)
-
-
-def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's words and pairs with how often they occur in it."""
-    for batch in batches:
-        for key, text in zip(batch.column("_key").to_numpy(), texts_of(batch.column("_text"))):
-            words = _bordered(text)
-            if len(words) == 2:
-                continue
-            before, word = words[:-1], words[1:]
-            pairs = (before << np.uint64(1) | before >> np.uint64(63)) ^ word
-            terms, times = np.unique(np.concatenate([word, pairs]), return_counts=True)
-            terms, times = np.append(terms, EVERY_WORD), np.append(times, len(word))
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(terms), key)), _longs(terms), pa.array(times.astype(np.int32))], ["_key", "term", "times"])
-
-
-def _pair_term() -> Column:
-    """The term of ``before`` and ``word``, as ``_terms`` makes it."""
-    before = F.col("before")
-    return F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(F.col("word"))
-
-
-def _discounts(counts: DataFrame, column: str) -> list[float]:
-    """What is taken from counts of 1, 2 and 3 or more, from how many things were counted once to four times."""
-    seen = counts.agg(*(F.count_if(F.col(column) == i) for i in (1, 2, 3, 4))).first()
-    once, twice, thrice, four = (max(n, 1) for n in seen)
+            yield batch_of(waiting)
+
+
+def _with_shorter(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All runs that begin the given ones, with their counts; the empty run counts the predicted symbols."""
+    runs, times = np.unique(runs, return_counts=True)
+    found, counts = [np.zeros(1, np.int64)], [np.array([times[runs >> SYMBOL_BITS * (ORDER - 1) != START].sum()])]
+    for k, last in enumerate(_LAST, 1):
+        begins = runs >> SYMBOL_BITS * (ORDER - k)
+        first = np.flatnonzero(np.concatenate(([True], begins[1:] != begins[:-1])))
+        sums, shorter = np.add.reduceat(times, first), begins[first] << SYMBOL_BITS * (ORDER - k)
+        whole = shorter & last != 0
+        found.append(shorter[whole])
+        counts.append(sums[whole])
+    return np.concatenate(found), np.concatenate(counts)
+
+
+def _terms(shard: int, shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each text's runs that belong to a shard, with how often they occur in it."""
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text in zip(batch.column("_key").to_numpy(), texts_of(batch.column("_text"))):
+                for runs in _runs(text) if len(text) else ():
+                    found, times = _with_shorter(runs)
+                    if shards > 1:
+                        own = found % shards == shard
+                        found, times = found[own], times[own]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), key)), pa.array(found), pa.array(times.astype(np.int32))], ["_key", "run", "times"])
+    return terms
+
+
+def _discounts(once: int, twice: int, thrice: int, four: int) -> list[float]:
+    """What is taken from counts of 1, 2 and 3 or more, from how many runs were counted once to four times."""
+    once, twice, thrice, four = (max(n, 1) for n in (once, twice, thrice, four))
     share = once / (once + 2 * twice)
     wanted = 1 - 2 * share * twice / once, 2 - 3 * share * thrice / twice, 3 - 4 * share * four / thrice
     return [min(max(d, 0.1), 0.95 * i) for i, d in enumerate(wanted, 1)]
 
 
-def _taken(column: str, discounts: list[float]) -> Column:
-    one, two, more = map(F.lit, discounts)
-    return F.when(F.col(column) == 1, one).when(F.col(column) == 2, two).otherwise(more)
+def _by_length(values: list) -> Column:
+    """The value for a run's length."""
+    return F.element_at(F.array(*map(F.lit, values)), F.col("length"))
+
+
+def _counts(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """``length, run, n``: how often the longest runs and those from a text's start occur, and after how many symbols all others."""
+    longest = texts.mapInArrow(_counted, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    begins = F.explode(F.array(*(F.struct(F.lit(k).alias("length"), F.col("run").bitwiseAND(F.lit(sum(_LAST[:k]))).alias("run")) for k in range(1, ORDER + 1))))
+    whole = scratch.store(longest.select(begins.alias("r"), "n").select("r.*", "n"), "runs").filter(F.col("run").bitwiseAND(_by_length(_LAST)) != 0)
+    runs = scratch.store(whole.groupBy("length", "run").agg(F.sum("n").alias("n")), "all-runs")
+    from_start = F.shiftright("run", SYMBOL_BITS * (ORDER - 1)) == START
+    rest = F.shiftleft("run", SYMBOL_BITS).bitwiseAND(F.lit(_ALL))
+    preceded = runs.filter("length > 1").groupBy((F.col("length") - 1).alias("length"), rest.alias("run")).agg(F.count("*").alias("n"))
+    counted = runs.filter((F.col("length") == ORDER) | from_start & (F.col("length") > 1))
+    return scratch.store(counted.unionByName(preceded), "counts")
 
 
 def train(texts: DataFrame, scratch: Scratch, text_col: str = "text") -> DataFrame:
-    """The model of all given texts: ``term, bits``, what each term adds to the logarithm of a text's probability."""
-    counted = texts.select(F.col(text_col).cast("binary").alias("_text")).mapInArrow(_pairs, "before long, word long, n long")
-    pairs = scratch.store(counted.groupBy("before", "word").agg(F.sum("n").alias("n")), "pairs")
-    # A word's own probability follows from how many different words it came after.
-    follows = scratch.store(pairs.groupBy("word").agg(F.count("*").alias("follows")), "words")
-    taken = _taken("follows", _discounts(follows, "follows"))
-    all_pairs, left, n_words = follows.agg(F.sum("follows"), F.sum(taken), F.count("*")).first()
-    unknown = (left or 1) / (all_pairs or 1) / (n_words + 1)
-    own = follows.select("word", ((F.col("follows") - taken) / F.lit(float(all_pairs or 1)) + F.lit(unknown)).alias("own"))
-    taken = _taken("n", _discounts(pairs, "n"))
-    before = pairs.groupBy("before").agg(F.sum("n").alias("total"), (F.sum(taken) / F.sum("n")).alias("rest"))
-    # Every word of a text stands both before and after something, so no word is lost here.
-    words = scratch.store(own.join(before, own["word"] == before["before"]).drop("before"), "model-words")
-    single = words.select(F.col("word").alias("term"), F.log2(F.col("own") / F.lit(unknown) * F.col("rest")).alias("bits"))
-    joined = pairs.join(words.select(F.col("word").alias("before"), "total", "rest"), "before").join(words.select("word", "own"), "word")
-    double = joined.select(_pair_term().alias("term"), F.log2(1 + (F.col("n") - taken) / F.col("total") / F.col("rest") / F.col("own")).alias("bits"))
-    every = follows.sparkSession.range(1).select(F.lit(int(EVERY_WORD)).cast("long").alias("term"), F.log2(F.lit(unknown)).alias("bits"))
-    return scratch.store(single.unionByName(double).unionByName(every), "model")
-
-
-def perplexities(keyed: DataFrame, model: DataFrame) -> DataFrame:
-    """``_key, n_words, perplexity`` for every ``_key`` of ``keyed`` whose ``_text`` has words.
+    """The model of all given texts: ``run, bits``, what each run adds to the logarithm of a text's probability."""
+    counts = _counts(texts.select(F.col(text_col).cast("binary").alias("_text")), scratch)
+    seen = {r[0]: r[1:] for r in counts.groupBy("length").agg(*(F.count_if(F.col("n") == i) for i in (1, 2, 3, 4))).collect()}
+    one, two, more = zip(*(_discounts(*seen.get(k, (0, 0, 0, 0))) for k in range(1, ORDER + 1)))
+    taken = F.when(F.col("n") == 1, _by_length(one)).when(F.col("n") == 2, _by_length(two)).otherwise(_by_length(more))
+    context = F.col("run").bitwiseAND(_by_length([sum(_LAST[:k]) for k in range(ORDER)]))
+    named = counts.select("length", "run", "n", taken.alias("taken"), context.cast("long").alias("context"))
+    contexts = scratch.store(named.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("rest")), "contexts")
+    # Before anything is known, all bytes and the end of the text are equally likely.
+    even = F.lit(1 / 257)
+    levels = [counts.sparkSession.range(1).select(F.lit(0).cast("long").alias("run"), even.alias("p"), F.log2(even).alias("own"))]
+    for k in range(1, ORDER + 1):
+        shorter = levels[-1].select(F.col("run").alias("shorter"), F.col("p").alias("usual"))
+        runs = named.filter(F.col("length") == k).withColumn("shorter", F.shiftleft("run", SYMBOL_BITS).bitwiseAND(F.lit(_ALL)))
+        usual = F.col("rest") * F.col("usual")
+        p = (F.col("n") - F.col("taken")) / F.col("total") + usual
+        levels.append(scratch.store(runs.join(contexts, "context").join(shorter, "shorter").select("run", p.alias("p"), F.log2(p / usual).alias("own")), f"runs-of-{k}"))
+    ends = reduce(DataFrame.unionByName, levels).select("run", "own")
+    bits = F.coalesce("own", F.lit(0.0)) + F.coalesce(F.log2("rest"), F.lit(0.0))
+    return scratch.store(ends.join(contexts.withColumnRenamed("context", "run"), "run", "full").select("run", bits.alias("bits")), "model")
+
+
+def perplexities(keyed: DataFrame, model: DataFrame, shard_runs: int = SHARD_RUNS) -> DataFrame:
+    """``_key, perplexity`` (of a byte) for every ``_key`` of ``keyed`` whose ``_text`` is not empty.
 
     Rows that share a key must share their text; their sums grow alike, so the perplexity is that of one.
+    No run is shuffled: each shard of the model is small enough for every task, and the texts are read once a shard.
     """
-    terms = keyed.select("_key", F.col("_text").cast("binary").alias("_text")).mapInArrow(_terms, "_key long, term long, times int")
-    counted = F.sum(F.when(F.col("term") == int(EVERY_WORD), F.col("times")))
-    found = terms.join(model, "term").groupBy("_key").agg(F.sum(F.col("times") * F.col("bits")).alias("_bits"), counted.alias("_n"))
-    return found.select("_key", F.pow(F.lit(2.0), -F.col("_bits") / F.col("_n")).alias("perplexity"))
+    texts = keyed.select("_key", F.col("_text").cast("binary").alias("_text"))
+    # An odd number spreads the runs, whose last bits are often zero.
+    shards = model.count() // shard_runs | 1
+    parts = []
+    for shard in range(shards):
+        terms = texts.mapInArrow(_terms(shard, shards), "_key long, run long, times int")
+        found = terms.join(F.broadcast(model.filter(F.col("run") % shards == shard)), "run")
+        parts.append(found.groupBy("_key").agg(F.sum(F.col("times") * F.col("bits")).alias("_bits"), F.sum(F.when(F.col("run") == 0, F.col("times"))).alias("_n")))
+    sums = parts[0] if shards == 1 else reduce(DataFrame.unionByName, parts).groupBy("_key").agg(F.sum("_bits").alias("_bits"), F.sum("_n").alias("_n"))
+    return sums.select("_key", F.pow(F.lit(2.0), -F.col("_bits") / F.col("_n")).alias("perplexity"))
 
 
 def classify_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -147,7 +187,8 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id"
     scores = scratch.store(perplexities(keyed, model), "scores")
     n_words = F.size(F.regexp_extract_all("_text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))
     rows = keyed.select("doc_id", "lang", "_key", F.coalesce(n_words, F.lit(0)).cast("long").alias("n_words"))
-    scored = scratch.store(rows.join(scores, "_key", "left"), "scored")
+    perplexity = F.when(F.col("n_words") > 0, F.col("perplexity")).alias("perplexity")
+    scored = scratch.store(rows.join(scores, "_key", "left").select(*rows.columns, perplexity), "scored")
     limits = scored.filter(held_out).join(ids, "doc_id", "left_semi").groupBy(F.col("lang").alias("_lang")).agg(
         F.percentile_approx("perplexity", 0.5, 10000).alias("_usual"),
         F.percentile_approx("perplexity", QUANTILE, 10000).alias("_own"))

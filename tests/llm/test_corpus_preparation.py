@@ -205,32 +205,35 @@ def test_threshold_is_the_quantile_of_held_out_texts(spark):
     assert {r.threshold for r in got} == {held_out[math.ceil(language_model.QUANTILE * len(held_out)) - 1]}
 
 
-def test_perplexity_equals_the_interpolated_formula(spark):
-    texts = [prose(i, 40) for i in range(30)] + ["one", None]
+@pytest.mark.parametrize("shard_runs", [language_model.SHARD_RUNS, 1000])
+def test_perplexity_equals_the_interpolated_formula(spark, shard_runs):
+    texts = [prose(i, 12) for i in range(30)] + ["o", "né", " ", None]
     docs = documents(spark, texts).selectExpr("doc_id _key", "text _text")
-    scratch = language_model.Scratch(spark, "test")
-    model = language_model.train(docs.filter("_key < 20"), scratch, "_text")
-    got = {r._key: r.perplexity for r in language_model.perplexities(docs, model).collect()}
-    lines = [["<>", *(t or "").split(), "<>"] for t in texts]
-    pairs = Counter(p for line in lines[:20] for p in zip(line, line[1:]))
-    follows = Counter(word for _, word in pairs)
-
-    def discounted(counts):
-        n = [0, *(max(sum(c == i for c in counts.values()), 1) for i in (1, 2, 3, 4))]
-        share = n[1] / (n[1] + 2 * n[2])
-        take = {i: min(max(i - (i + 1) * share * n[i + 1] / n[i], 0.1), 0.95 * i) for i in (1, 2, 3)}
-        return {key: take[min(c, 3)] for key, c in counts.items()}
-
-    off, off_pair = discounted(follows), discounted(pairs)
-    unknown = sum(off.values()) / len(pairs) / (len(follows) + 1)
+    model = language_model.train(docs.filter("_key < 20"), language_model.Scratch(spark, "test"), "_text")
+    got = {r._key: r.perplexity for r in language_model.perplexities(docs, model, shard_runs).collect()}
+    lines = [("<", *(t or "").encode(), ">") for t in texts]
+    order = language_model.ORDER
+    raw = Counter(line[i : i + k] for line in lines[:20] for k in range(1, order + 1) for i in range(len(line) - k + 1))
+    after = Counter(run[1:] for run in raw if len(run) > 1)
+    counts = {run: n if len(run) == order or run[0] == "<" else after[run] for run, n in raw.items() if run != ("<",)}
+    take = {}
+    for k in range(1, order + 1):
+        n = [0, *(max(sum(c == i for run, c in counts.items() if len(run) == k), 1) for i in (1, 2, 3, 4))]
+        take[k] = {i: min(max(i - (i + 1) * n[1] / (n[1] + 2 * n[2]) * n[i + 1] / n[i], 0.1), 0.95 * i) for i in (1, 2, 3)}
+    total, rest = Counter(), Counter()
+    for run, c in counts.items():
+        total[run[:-1]] += c
+        rest[run[:-1]] += take[len(run)][min(c, 3)]
+
+    def probability(run):
+        usual = probability(run[1:]) if len(run) > 1 else 1 / 257
+        if not total[run[:-1]]:
+            return usual
+        c = counts.get(run, 0)
+        return (c - take[len(run)].get(min(c, 3), 0)) / total[run[:-1]] + rest[run[:-1]] / total[run[:-1]] * usual
+
     for i, line in enumerate(lines[:-1]):
-        bits = 0.0
-        for before, word in zip(line, line[1:]):
-            p = (follows[word] - off.get(word, 0)) / len(pairs) + unknown
-            if total := sum(n for (b, _), n in pairs.items() if b == before):
-                rest = sum(d for (b, _), d in off_pair.items() if b == before) / total
-                p = (pairs[before, word] - off_pair.get((before, word), 0)) / total + rest * p
-            bits -= math.log2(p)
+        bits = -sum(math.log2(probability(line[max(j - order + 1, 0) : j + 1])) for j in range(1, len(line)))
         assert math.isclose(got[i], 2 ** (bits / (len(line) - 1)), rel_tol=1e-9)
     assert len(lines) - 1 not in got
 
