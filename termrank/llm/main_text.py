@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -29,8 +31,9 @@ _SILENT = "script|style|noscript|template|textarea|title|select|svg|iframe|objec
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     rf"|<({_SILENT})(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
-    r"|<[/!?a-z][^>]*+>",
+    # A tag that never closes reaches to the end of the page, so no part of a page is read again for every tag.
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)(?:>|\Z)"
+    r"|<[/!?][^>]*+(?:>|\Z)",
     re.S | re.I)
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th figcaption caption address summary".split())
 _CONTAINERS = frozenset(
@@ -39,11 +42,19 @@ _CONTAINERS = frozenset(
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _SIDE_TAGS = frozenset("nav footer aside form menu dialog".split())
 _LABELS = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+_LINK = re.compile(r"<a\s", re.I)
 # Words in an element's class, id or role that mark it as no part of the article.
 _SIDE_LABELS = frozenset(
     "ad ads advert advertisement adverts sponsor sponsored promo nav navigation menu breadcrumb breadcrumbs sidebar complementary "
     "footer contentinfo banner masthead cookie cookies consent notice popup modal newsletter subscribe share social related "
     "comment comments disqus search".split())
+# Names that only say how an element looks or what it is filed under, such as has-sidebar, category-social or comments-open.
+_STATES = re.compile(r"(?:has|is|no|with|without|category|tag|format|type)[-_].*|.*[-_](?:open|closed|enabled|disabled)")
+# An element that holds more than this share of a page's text is no side element, whatever its label.
+WRAPPER_SHARE = 0.9
+# Elements that are part of a template only within a larger block: articles have equal headings and lists, too.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 li dt dd td th caption figcaption summary".split())
+_LISTS = frozenset("ul ol dl table thead tbody tr".split())
 
 
 @dataclass
@@ -54,6 +65,7 @@ class Element:
     start: int
     first: int
     side: bool
+    labelled: bool = False
     end: int = 0
     last: int = 0
     inside_article: bool = False
@@ -70,10 +82,12 @@ class Page:
     @classmethod
     def parse(cls, markup: str | None) -> "Page":
         page, open_elements, parts, at = cls(markup or ""), [], [], 0
+        open_tags = Counter()
 
         def close(place: int, n: int) -> None:
             for element in open_elements[n:]:
                 element.end, element.last = place, len(page.blocks)
+                open_tags[element.tag] -= 1
             del open_elements[n:]
 
         def flush() -> None:
@@ -91,31 +105,52 @@ class Page:
                 continue
             flush()
             if token["end"]:
-                n = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i].tag == tag), None)
-                if n is not None:
-                    close(at, n)
+                if open_tags[tag]:
+                    close(at, next(i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i].tag == tag))
                 continue
             if open_elements and (open_elements[-1].tag == "p" or open_elements[-1].tag in _SIBLINGS.get(tag, ())):
                 close(token.start(), len(open_elements) - 1)
             inside = any(e.tag == "article" for e in open_elements[-8:]) or bool(open_elements and open_elements[-1].inside_article)
-            element = Element(tag, token.start(), len(page.blocks), _is_side(tag, token["attributes"], inside), inside_article=inside)
+            side = tag in _SIDE_TAGS or tag == "header" and not inside
+            labelled = not side and _has_side_label(tag, token["attributes"])
+            element = Element(tag, token.start(), len(page.blocks), side or labelled, labelled, inside_article=inside)
             page.elements.append(element)
             if tag != "hr":
                 open_elements.append(element)
+                open_tags[tag] += 1
         parts.append(page.markup[at:])
         flush()
         close(len(page.markup), 0)
+        page._keep_wrappers()
         return page
 
+    def _keep_wrappers(self) -> None:
+        """Labels don't count on elements that hold the article or nearly all text."""
+        if not any(e.labelled for e in self.elements):
+            return
+        by_tag = self._covered(e for e in self.elements if e.side and not e.labelled)
+        sizes = [0, *accumulate(0 if covered else len(block) for block, covered in zip(self.blocks, by_tag))]
+        article = next((e for e in self.elements if e.tag in ("article", "main") and not e.side and sizes[e.last] > sizes[e.first]), None)
+        for e in self.elements:
+            if e.labelled and (article and e.start < article.start < e.end or sizes[e.last] - sizes[e.first] > WRAPPER_SHARE * sizes[-1]):
+                e.side = e.labelled = False
+
     def subtrees(self) -> list[tuple[int, Element]]:
         """The elements that can belong to a template, each with its hash.
 
-        These are all but paragraphs of an article, what holds the page, and what has no text outside side elements.
+        These are all but paragraphs of an article, what holds the page, what has no text outside side elements,
+        and what is just a heading or a list without links.
         """
         side = self._covered(e for e in self.elements if e.side)
+        alone = {(e.first, e.last) for e in self.elements if e.tag in _HEADINGS or e.tag in _LISTS and not self._is_menu(e)}
         return [
             (xxhash.xxh64_intdigest(self.markup[e.start : e.end]) - 2**63, e) for e in self.elements
-            if e.tag not in ("html", "body", "main", "article") and not (e.inside_article and e.tag in _PROSE) and side.find(0, e.first, e.last) >= 0]
+            if e.tag not in ("html", "body", "main", "article") and not (e.inside_article and e.tag in _PROSE)
+            and (e.first, e.last) not in alone and side.find(0, e.first, e.last) >= 0]
+
+    def _is_menu(self, element: Element) -> bool:
+        """Whether a list has a link for each of its blocks."""
+        return len(_LINK.findall(self.markup, element.start, element.end)) >= element.last - element.first
 
     def content(self) -> int:
         """A hash of the page's article, or of all its text."""
@@ -127,9 +162,12 @@ class Page:
 
     def _covered(self, elements: Iterable[Element]) -> bytearray:
         """1 for every block of text in one of ``elements``, else 0."""
-        covered = bytearray(len(self.blocks))
-        for element in elements:
-            covered[element.first : element.last] = b"\1" * (element.last - element.first)
+        covered, reached = bytearray(len(self.blocks)), 0
+        for element in sorted(elements, key=lambda e: e.first):
+            first = max(element.first, reached)
+            if first < element.last:
+                covered[first : element.last] = b"\1" * (element.last - first)
+                reached = element.last
         return covered
 
     def _region(self, deleted: list[Element]) -> list[str]:
@@ -141,12 +179,12 @@ class Page:
         return [b for b, d in zip(self.blocks, dropped) if not d]
 
 
-def _is_side(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in _SIDE_TAGS or tag == "header" and not inside_article:
-        return True
+def _has_side_label(tag: str, attributes: str) -> bool:
+    """Whether a name in the element's class, id or role has a word for side elements; an article must be named just so."""
     if tag in ("html", "body", "main") or not attributes:
         return False
-    words = {w for _, value in _LABELS.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())}
+    names = {name for _, value in _LABELS.findall(attributes) for name in value.strip("\"'").lower().split() if not _STATES.fullmatch(name)}
+    words = names if tag == "article" else {word for name in names for word in re.split(r"[^a-z]+", name)}
     return not words.isdisjoint(_SIDE_LABELS)
 
 

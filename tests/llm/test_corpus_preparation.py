@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -178,6 +179,46 @@ def test_template_of_a_few_pages_goes_on_a_large_host(spark):
     assert {r.page_id: r.text for r in got} == {i: prose(i, 9) for i in range(200)}
 
 
+def texts_of_pages(spark, bodies):
+    rows = [(i, "http://h.example/p", body) for i, body in enumerate(bodies)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(got, key=lambda r: r.page_id)]
+
+
+def test_menus_and_footers_without_labels_go_as_template(spark):
+    menu = "<ul>" + "".join(f"<li><a href=/{w}>{w}</a></li>" for w in ("Home", "News", "Shop")) + "</ul>"
+    foot = "<div><p>All rights reserved</p><p>Printed on paper</p></div>"
+    assert texts_of_pages(spark, [f"<div>{menu}</div><div><p>{prose(i, 30)}</p></div>{foot}" for i in range(6)]) == [prose(i, 30) for i in range(6)]
+
+
+def test_equal_headings_and_lists_stay(spark):
+    facts = "<ul><li>red</li><li>blue</li></ul>"
+    bodies = [f"<h2>Summary</h2><p>{prose(i, 30)}</p>{facts}" for i in range(12)]
+    got = texts_of_pages(spark, [f"<article>{b}</article>" if i % 2 else f"<div>{b}</div>" for i, b in enumerate(bodies)])
+    assert got == [f"Summary\n\n{prose(i, 30)}\n\nred\n\nblue" for i in range(12)]
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'><article>{}</article><div class=sidebar>Side</div></div>",
+    "<div class='sidebar-layout'><article>{}</article><div class=sidebar>Side</div></div>",
+    "<article class='post category-social'>{}</article><div id=comments><article class=comment>Nice</article></div>",
+    "<article class='post comments-open'>{}</article><div class=ad-slot>Buy</div>",
+    "<div class='share-page'><p>{}</p><div class=share-box>Tell all</div></div>",
+    "<div><p>{}</p></div><section class=comments><p>Nice</p></section>"])
+def test_labels_never_take_the_article(page):
+    assert main_text.Page.parse(page.format(prose(1, 60))).text(set()) == prose(1, 60)
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a b='", "<a b=\"'>", "</div>", "<div class=ad>x</div>", "<script ", "<!--", "<p>a="])
+def test_time_to_parse_follows_the_length(part):
+    def seconds(n):
+        start = time.process_time()
+        main_text.Page.parse(part * n).text(set())
+        return time.process_time() - start
+
+    assert seconds(40000) < 20 * seconds(4000) + 0.5
+
+
 def test_edited_counts_equal_a_fresh_encoding():
     counter = token_counts.PieceCounter(token_counts.read_ranks())
     random.seed(6)
