@@ -4,8 +4,8 @@ The model predicts every byte of a text from up to four before it. The logarithm
 of an interpolated probability is a sum: each run of one to five bytes adds what it
 changes as the end of a run, and what it changes as the context of the next byte.
 The model is therefore one table of runs with a number each. It is made from all
-trusted texts and grows with their language, not with their length. A document's
-perplexity comes from joining its runs with that table and adding up.
+trusted texts and grows with the variety of their language. A document's
+perplexity comes from looking up its runs in that table, a shard at a time, and adding up.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,18 +87,20 @@ def _with_shorter(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.concatenate(counts)
 
 
-def _terms(shard: int, shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each text's runs that belong to a shard, with how often they occur in it."""
-    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sums(shard: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What the runs of a shard add to each text, and how many symbols of the text are predicted."""
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, values = shard.value
         for batch in batches:
-            for key, text in zip(batch.column("_key").to_numpy(), texts_of(batch.column("_text"))):
+            bits, predicted = np.zeros(batch.num_rows), np.zeros(batch.num_rows, dtype=np.int64)
+            for i, text in enumerate(texts_of(batch.column("_text"))):
                 for runs in _runs(text) if len(text) else ():
                     found, times = _with_shorter(runs)
-                    if shards > 1:
-                        own = found % shards == shard
-                        found, times = found[own], times[own]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), key)), pa.array(found), pa.array(times.astype(np.int32))], ["_key", "run", "times"])
-    return terms
+                    at = np.searchsorted(known, found)
+                    bits[i] += np.dot(values[at] * (known[at] == found), times)
+                    predicted[i] += times[0]
+            yield pa.RecordBatch.from_arrays([batch.column("_key"), pa.array(bits), pa.array(predicted)], ["_key", "bits", "predicted"])
+    return sums
 
 
 def _discounts(once: int, twice: int, thrice: int, four: int) -> list[float]:
@@ -149,22 +152,26 @@ def train(texts: DataFrame, scratch: Scratch, text_col: str = "text") -> DataFra
     return scratch.store(ends.join(contexts.withColumnRenamed("context", "run"), "run", "full").select("run", bits.alias("bits")), "model")
 
 
-def perplexities(keyed: DataFrame, model: DataFrame, shard_runs: int = SHARD_RUNS) -> DataFrame:
+def perplexities(keyed: DataFrame, model: DataFrame, scratch: Scratch, shard_runs: int = SHARD_RUNS) -> DataFrame:
     """``_key, perplexity`` (of a byte) for every ``_key`` of ``keyed`` whose ``_text`` is not empty.
 
     Rows that share a key must share their text; their sums grow alike, so the perplexity is that of one.
     No run is shuffled: each shard of the model is small enough for every task, and the texts are read once a shard.
     """
+    spark = keyed.sparkSession
     texts = keyed.select("_key", F.col("_text").cast("binary").alias("_text"))
     # An odd number spreads the runs, whose last bits are often zero.
     shards = model.count() // shard_runs | 1
     parts = []
-    for shard in range(shards):
-        terms = texts.mapInArrow(_terms(shard, shards), "_key long, run long, times int")
-        found = terms.join(F.broadcast(model.filter(F.col("run") % shards == shard)), "run")
-        parts.append(found.groupBy("_key").agg(F.sum(F.col("times") * F.col("bits")).alias("_bits"), F.sum(F.when(F.col("run") == 0, F.col("times"))).alias("_n")))
-    sums = parts[0] if shards == 1 else reduce(DataFrame.unionByName, parts).groupBy("_key").agg(F.sum("_bits").alias("_bits"), F.sum("_n").alias("_n"))
-    return sums.select("_key", F.pow(F.lit(2.0), -F.col("_bits") / F.col("_n")).alias("perplexity"))
+    for i in range(shards):
+        shard = model.filter(F.col("run") % shards == i).sort("run").toArrow()
+        # A last run that no text has gives every search a place to end.
+        sent = spark.sparkContext.broadcast((np.append(shard["run"].to_numpy(), 1 << 62), np.append(shard["bits"].to_numpy(), 0.0)))
+        parts.append(scratch.store(texts.mapInArrow(_sums(sent), "_key long, bits double, predicted long"), f"sums-{i}"))
+        sent.unpersist()
+    # Every shard counts the same predicted symbols.
+    sums = reduce(DataFrame.unionByName, parts).filter("predicted > 0").groupBy("_key").agg((F.sum("bits") * shards / F.sum("predicted")).alias("mean"))
+    return sums.select("_key", F.pow(F.lit(2.0), -F.col("mean")).alias("perplexity"))
 
 
 def classify_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -184,7 +191,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id"
     held_out = F.pmod("_key", F.lit(FOLDS)) == 0
     # Labels grow with the documents, so they are never sent to all tasks; hashing them spares sorting the texts.
     model = train(keyed.filter(~held_out).join(ids.hint("shuffle_hash"), "doc_id", "left_semi"), scratch, "_text")
-    scores = scratch.store(perplexities(keyed, model), "scores")
+    scores = scratch.store(perplexities(keyed, model, scratch), "scores")
     n_words = F.size(F.regexp_extract_all("_text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))
     rows = keyed.select("doc_id", "lang", "_key", F.coalesce(n_words, F.lit(0)).cast("long").alias("n_words"))
     perplexity = F.when(F.col("n_words") > 0, F.col("perplexity")).alias("perplexity")

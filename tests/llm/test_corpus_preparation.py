@@ -250,8 +250,9 @@ def test_threshold_is_the_quantile_of_held_out_texts(spark):
 def test_perplexity_equals_the_interpolated_formula(spark, shard_runs):
     texts = [prose(i, 12) for i in range(30)] + ["o", "né", " ", None]
     docs = documents(spark, texts).selectExpr("doc_id _key", "text _text")
-    model = language_model.train(docs.filter("_key < 20"), language_model.Scratch(spark, "test"), "_text")
-    got = {r._key: r.perplexity for r in language_model.perplexities(docs, model, shard_runs).collect()}
+    scratch = language_model.Scratch(spark, "test")
+    model = language_model.train(docs.filter("_key < 20"), scratch, "_text")
+    got = {r._key: r.perplexity for r in language_model.perplexities(docs, model, scratch, shard_runs).collect()}
     lines = [("<", *(t or "").encode(), ">") for t in texts]
     order = language_model.ORDER
     raw = Counter(line[i : i + k] for line in lines[:20] for k in range(1, order + 1) for i in range(len(line) - k + 1))
