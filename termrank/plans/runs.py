@@ -13,7 +13,9 @@ rest from the last one).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termrank.functions.ranking import DEFAULT_K
@@ -31,21 +33,34 @@ def _check_target(spark: SparkSession, out: str, overwrite: bool, resume: bool)
         raise FileExistsError(f"{out} exists; pass overwrite=True to replace it or resume=True to continue")
 
 
-def _fingerprint(corpus: ix.Corpus, stopwords: DataFrame | None) -> str:
-    """A text that changes with any document, its text or the stop list: sums of hashes, from one scan."""
-    parts = [corpus.documents.select(F.xxhash64("doc_id").alias("h")), corpus.segments.select(F.xxhash64("doc_id", "offset", "text").alias("h"))]
-    if stopwords is not None:
-        parts.append(stopwords.select(F.xxhash64("term").alias("h")).distinct())
-    sums = [part.agg(F.count("h"), F.sum(F.col("h").cast("decimal(38,0)"))).first() for part in parts]
-    return ";".join(f"{n}:{total}" for n, total in sums)
+def _digest(tokens: DataFrame, times: Column) -> tuple:
+    """Number and summed hashes of the tokens that the rows of ``tokens`` stand for, ``times`` each."""
+    hashed = F.xxhash64("doc_id", "term").cast("decimal(20,0)") * times.cast("decimal(18,0)")
+    return tuple(tokens.agg(F.sum(times), F.sum(hashed)).first())
+
+
+def _source_of_counts(spark: SparkSession, out: str, tokens: DataFrame, n_docs: int) -> str | None:
+    """The mark on the counts stored under ``out`` if they are those of ``tokens`` and of as many documents, else None.
+
+    The stored counts are enough to tell, so a build that isn't resumed reads
+    the corpus no more than it must. The tokens are hashed where they are read.
+    """
+    paths = [f"{out}/typed/{name}" for name in ("corpus_size", "stage1")]
+    if not all(is_complete(spark, path) for path in paths):
+        return None
+    size, counts = (spark.read.parquet(path) for path in paths)
+    first = size.first()
+    if first is None or first["n_docs"] != n_docs or _digest(counts, F.col("tf")) != _digest(tokens, F.lit(1)):
+        return None
+    return first["_source"]
 
 
 def _stage(spark: SparkSession, out: str, name: str, build, resume: bool, replace: bool = False, source: str = "") -> DataFrame:
     """The typed copy of one stage: read back if a previous run finished it from the same ``source``, else built and written.
 
-    Every row carries the fingerprint of what it was made from, so a copy that an
-    earlier run left there for another corpus or stop list is never taken for
-    this run's. An existing copy is replaced only when the caller asked to overwrite or to resume (then it is
+    Every row carries the mark of the build whose counts it was made from, so a
+    copy that an earlier run left there for another corpus or stop list is never
+    taken for this run's. An existing copy is replaced only when the caller asked to overwrite or to resume (then it is
     the unfinished output of the stopped run); otherwise the write fails rather than remove anything.
     """
     typed = f"{out}/typed/{name}"
@@ -69,18 +84,15 @@ def store_index(spark: SparkSession, corpus: ix.Corpus, stopwords: DataFrame | N
     from another corpus or stop list are built again, and the text is always written.
     """
     _check_target(spark, out, overwrite, resume)
-
-    def counts():
-        tokens = ix.tokenize(corpus)
-        if stopwords is not None:
-            tokens = ix.remove_stopwords(tokens, stopwords)
-        return ix.term_frequency(tokens)
-
+    tokens = ix.tokenize(corpus)
+    if stopwords is not None:
+        tokens = ix.remove_stopwords(tokens, stopwords)
     replace = overwrite or resume
-    source = _fingerprint(corpus, stopwords)
-    n_docs = _stage(spark, out, "corpus_size", lambda: ix.corpus_size(corpus), resume, replace, source)
-    stage1 = _stage(spark, out, "stage1", counts, resume, replace, source)
-    n = n_docs.select("n_docs").scalar()
+    n_docs = ix.corpus_size(corpus).first()["n_docs"]
+    source = (_source_of_counts(spark, out, tokens, n_docs) if resume else None) or uuid4().hex
+    _stage(spark, out, "corpus_size", lambda: spark.range(1).select(F.lit(n_docs).alias("n_docs")), resume, replace, source)
+    stage1 = _stage(spark, out, "stage1", lambda: ix.term_frequency(tokens), resume, replace, source)
+    n = F.lit(n_docs)
     stage2 = _stage(spark, out, "stage2", lambda: ix.tfidf(stage1, ix.document_frequency(stage1), n), resume, replace, source)
     stage3 = _stage(spark, out, "stage3", lambda: ix.l2_normalize(stage2).select(
         "doc_id", "term", "tf", "df", "tfidf", "weight"), resume, replace, source)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termrank import Corpus
+from termrank.operators.index import build_index
 from termrank.operators.search import term_frame
 from termrank.plans import files, stored
 from termrank.plans.runs import resume_ranking, resume_tfidf, run_search, store_index
@@ -65,6 +66,32 @@ def test_resume_after_stage_one(spark, scratch):
     assert as_multiset(spark_rows(again)) == want
 
 
+def test_resume_keeps_counts_only_of_the_same_tokens(spark, scratch):
+    out = os.path.join(scratch, "run")
+
+    def written(texts, stop=("the",)):
+        """The index resumed for ``texts``, and whether it still is the stored build."""
+        before = mark()
+        corpus = Corpus.from_table(spark.createDataFrame(texts, "doc_id string, text string"))
+        index = as_multiset(spark_rows(store_index(spark, corpus, term_frame(spark, stop), out, resume=True)))
+        assert index == as_multiset(spark_rows(build_index(corpus, term_frame(spark, stop))))
+        return mark() == before
+
+    def mark():
+        path = os.path.join(out, "typed", "stage3")
+        return {r[0] for r in spark.read.parquet(path).select("_source").distinct().collect()} if os.path.exists(path) else None
+
+    assert not written(TEXTS)
+    assert written(TEXTS)
+    # Other spacing and case, the same terms.
+    assert written([(d, text.upper() + " ") for d, text in TEXTS])
+    assert not written(TEXTS + [("empty.txt", "")])
+    assert not written(TEXTS)
+    assert not written([("d1.txt", TEXTS[1][1]), ("d2.txt", TEXTS[0][1]), *TEXTS[2:]])
+    assert not written(TEXTS, stop=("and",))
+    assert not written([("d1.txt", None)])
+
+
 def test_stage_text_round_trip_names_with_at_sign(spark, scratch):
     # Document names and the address are made up for the test.
     docs = spark.createDataFrame([("mail@54.txt", "me@example.org text"), ("50%@x.txt", "text other")],
