@@ -4,14 +4,15 @@ A tokenizer splits a text into pieces before it encodes each one by itself. The
 pieces of a document are kept in leaves of a few dozen, with their characters and
 tokens summed in a tree. An edit re-encodes the leaves it touches and those
 next to them, up to the first leaf that starts at a piece again, and corrects
-the sums above.
+the sums above. The leaves are stored beside the text (``token_trees``), so that
+later edits (``edit_trees``) encode nothing else, in this run or another.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from termrank.llm.scratch import Scratch
 from termrank.sources.tables import read_table
 
 # The split pattern that belongs to the rank files.
@@ -33,6 +35,8 @@ CONTEXT = 2
 REMEMBERED = 500_000
 
 EDIT = StructType([StructField("start", IntegerType()), StructField("end", IntegerType()), StructField("text", StringType())])
+# A text's tree as stored.
+_TREE = "n_tokens long, leaf_chars array<int>, leaf_tokens array<int>"
 
 
 class PieceCounter:
@@ -57,39 +61,25 @@ class PieceCounter:
 
 
 class TokenTree:
-    """The token count of a text under edits."""
+    """The token count of a text under edits; ``leaves`` are the characters and tokens of one whose leaves were kept."""
 
-    def __init__(self, text: str, counter: PieceCounter):
+    def __init__(self, text: str, counter: PieceCounter, leaves: Sequence[tuple[int, int]] | None = None):
         self.text, self.counter, self.encoded = text, counter, 0
-        self._build(list(self._leaves(text, 0)))
-
-    def _leaves(self, text: str, start: int) -> Iterator[tuple[int, int]]:
-        """Characters and tokens of the leaves from ``start`` on."""
-        pieces: list[str] = []
-        for found in _PIECES.finditer(text, start) if start else _PIECES.findall(text):
-            pieces.append(found if isinstance(found, str) else found[0])
-            if len(pieces) == LEAF_PIECES:
-                yield sum(map(len, pieces)), self.counter.count(pieces)
-                pieces = []
-        if pieces:
-            yield sum(map(len, pieces)), self.counter.count(pieces)
-
-    def _build(self, leaves: list[tuple[int, int]]) -> None:
-        self.width = 1 << max(len(leaves) - 1, 0).bit_length()
-        self.sums = [(0, 0)] * self.width + leaves + [(0, 0)] * (self.width - len(leaves))
-        for node in range(self.width - 1, 0, -1):
-            self._add_up(node)
+        self._build(self._leaves(_PIECES.findall(text)) if leaves is None else leaves)
+
+    def _leaves(self, pieces: list[str]) -> list[tuple[int, int]]:
+        parts = (pieces[i:i + LEAF_PIECES] for i in range(0, len(pieces), LEAF_PIECES))
+        return [(sum(map(len, part)), self.counter.count(part)) for part in parts]
 
-    def _add_up(self, node: int) -> None:
-        (a, b), (c, d) = self.sums[2 * node], self.sums[2 * node + 1]
-        self.sums[node] = a + c, b + d
+    def _build(self, leaves: Sequence[tuple[int, int]]) -> None:
+        self.width = 1 << max(len(leaves) - 1, 0).bit_length()
+        self.sums = [(0, 0)] * self.width + list(leaves) + [(0, 0)] * (self.width - len(leaves))
+        self._add_up(range(self.width - 1, 0, -1))
 
-    def _set(self, leaf: int, value: tuple[int, int]) -> None:
-        node = self.width + leaf
-        self.sums[node] = value
-        while node > 1:
-            node //= 2
-            self._add_up(node)
+    def _add_up(self, nodes: Iterable[int]) -> None:
+        for node in nodes:
+            (a, b), (c, d) = self.sums[2 * node], self.sums[2 * node + 1]
+            self.sums[node] = a + c, b + d
 
     def _leaf_at(self, position: int) -> tuple[int, int]:
         """The leaf that holds a character, and where it starts."""
@@ -105,32 +95,75 @@ class TokenTree:
     def tokens(self) -> int:
         return self.sums[1][1]
 
+    @property
+    def leaves(self) -> list[tuple[int, int]]:
+        return [leaf for leaf in self.sums[self.width:] if leaf[0]]
+
     def replace(self, start: int, end: int, new: str) -> None:
         """Put ``new`` in the place of the characters from ``start`` to ``end`` (exclusive)."""
-        size = len(self.text)
-        first, at = self._leaf_at(max(0, min(start, size - 1) - CONTEXT))
-        self.text = self.text[:start] + new + self.text[end:]
-        shift = len(self.text) - size
-        last, border = first, at + self.sums[self.width + first][0]
-        pieces: list[str] = []
-        place = at
-        for piece in _PIECES.finditer(self.text, at):
-            while border < end or border + shift < place:
-                if last + 1 >= self.width:
-                    break
-                last += 1
-                border += self.sums[self.width + last][0]
-            if place >= start + len(new) and border >= end and place == border + shift:
-                break
-            pieces.append(piece[0])
-            place = piece.end()
-        else:
-            last = self.width - 1
-        self.encoded += place - at
-        for leaf in range(first + 1, last + 1):
-            if self.sums[self.width + leaf] != (0, 0):
-                self._set(leaf, (0, 0))
-        self._set(first, (place - at, self.counter.count(pieces)))
+        self.edit([(start, end, new)])
+
+    def edit(self, edits: Iterable[tuple[int, int, str]]) -> None:
+        """Apply replacements of ranges of the present text in one pass over it.
+
+        Ranges are cut to the text and to what earlier ones leave of it.
+        """
+        changes, parts, at = [], [], 0
+        for start, end, new in sorted(edits, key=lambda edit: edit[:2]):
+            start = min(max(start, at), len(self.text))
+            end = min(max(end, start), len(self.text))
+            parts += self.text[at:start], new
+            changes.append((start, end, len(new) - (end - start)))
+            at = end
+        self.text = "".join([*parts, self.text[at:]])
+        self._put(self._encode_again(changes))
+
+    def _encode_again(self, changes: list[tuple[int, int, int]]) -> list[tuple[int, int, list[tuple[int, int]]]]:
+        """New leaves for the ranges of leaves that the changes (start, end, growth) reach.
+
+        Behind a change, the old leaves hold again from the first one that starts
+        where a piece of the new text does.
+        """
+        done, shift, last, border = 0, 0, 0, 0
+        out = []
+        while done < len(changes):
+            first, start = max(self._leaf_at(max(0, changes[done][0] - CONTEXT)), (last, border))
+            last, border, place = first, start, start + shift
+            end, shift, done = changes[done][1], shift + changes[done][2], done + 1
+            pieces, began = [], place
+            for piece in _PIECES.finditer(self.text, place):
+                while done < len(changes) and changes[done][0] + shift < place:
+                    end, shift, done = changes[done][1], shift + changes[done][2], done + 1
+                if place - shift >= end:
+                    while border < place - shift:
+                        border += self.sums[self.width + last][0]
+                        last += 1
+                    if border == place - shift and last < self.width:
+                        break
+                pieces.append(piece[0])
+                place = piece.end()
+            else:
+                last, done = self.width, len(changes)
+            self.encoded += place - began
+            out.append((first, last, self._leaves(pieces)))
+        return out
+
+    def _put(self, ranges: list[tuple[int, int, list[tuple[int, int]]]]) -> None:
+        """Set the leaves of each range, correcting only the sums above them unless a range needs more room."""
+        if any(len(leaves) > last - first for first, last, leaves in ranges):
+            old, at, every = self.sums[self.width:], 0, []
+            for first, last, leaves in ranges:
+                every += old[at:first] + leaves
+                at = last
+            self._build([leaf for leaf in every + old[at:] if leaf[0]])
+            return
+        touched: set[int] = set()
+        for first, last, leaves in ranges:
+            self.sums[self.width + first:self.width + last] = leaves + [(0, 0)] * (last - first - len(leaves))
+            touched.update(range((self.width + first) // 2, (self.width + last - 1) // 2 + 1))
+        while touched - {0}:
+            self._add_up(touched)
+            touched = {node // 2 for node in touched if node > 1}
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -139,32 +172,87 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
-def count_tokens(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text", edits_col: str = "edits") -> DataFrame:
-    """``doc_id, n_tokens, n_edits, n_tokens_edited, n_chars_encoded`` for every row of ``docs``.
+def _with_columns(batch: pa.RecordBatch, values: dict[str, pa.Array], names: Sequence[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([values[name] if name in values else batch.column(name) for name in names], names)
+
 
-    ``edits_col`` lists replacements of character ranges of the original text that
-    do not overlap. ``n_chars_encoded`` counts the characters encoded for them. A
-    NULL text is empty, a NULL list has no edits, a NULL replacement deletes.
+def _schema(given: DataFrame, added: str) -> StructType:
+    new = StructType.fromDDL(added)
+    return StructType([field for field in given.schema if field.name not in new.names] + new.fields)
+
+
+def token_trees(docs: DataFrame, ranks: bytes, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``n_tokens`` and the leaves of every text's tree: ``leaf_chars, leaf_tokens``.
+
+    Store the result to edit it later. Columns of these names are replaced. A
+    NULL text is empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    schema = _schema(docs, _TREE)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PieceCounter(shared.value)
         for batch in batches:
-            rows = []
-            for text, edits in zip(batch.column("_text"), batch.column("_edits")):
-                tree = TokenTree(text.as_py() or "", counter)
-                before, changes = tree.tokens, edits.as_py() or []
-                for edit in sorted(changes, key=lambda e: -e["start"]):
-                    tree.replace(edit["start"], edit["end"], edit["text"] or "")
-                rows.append((before, len(changes), tree.tokens, tree.encoded))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * 4))],
-                ["doc_id", "n_tokens", "n_edits", "n_tokens_edited", "n_chars_encoded"])
-
-    given = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text"), F.col(edits_col).alias("_edits"))
-    id_type = given.schema["doc_id"].dataType.simpleString()
-    return given.mapInArrow(count, f"doc_id {id_type}, n_tokens long, n_edits long, n_tokens_edited long, n_chars_encoded long")
+            trees = [TokenTree(text.as_py() or "", counter) for text in batch.column(text_col)]
+            yield _with_columns(batch, _tree_columns([(tree.tokens, tree.leaves) for tree in trees]), schema.names)
+
+    return docs.mapInArrow(build, schema)
+
+
+def _tree_columns(trees: list[tuple[int, list[tuple[int, int]]]]) -> dict[str, pa.Array]:
+    sizes = pa.list_(pa.int32())
+    return {"n_tokens": pa.array([tokens for tokens, _ in trees], pa.int64()),
+            "leaf_chars": pa.array([[chars for chars, _ in leaves] for _, leaves in trees], sizes),
+            "leaf_tokens": pa.array([[tokens for _, tokens in leaves] for _, leaves in trees], sizes)}
+
+
+def edit_trees(trees: DataFrame, ranks: bytes, text_col: str = "text", edits_col: str = "edits") -> DataFrame:
+    """The table of ``token_trees`` after edits: texts, leaves and ``n_tokens`` are those of the edited texts.
+
+    ``edits_col`` lists replacements of character ranges of the text that do not
+    overlap; it is dropped. Added are ``n_tokens_before, n_edits`` and
+    ``n_chars_encoded``, the characters encoded for the edits. A NULL text is
+    empty and stays NULL without edits, a NULL list has no edits, a NULL edit or
+    one without a start or end changes nothing, a NULL replacement deletes.
+    """
+    shared = trees.sparkSession.sparkContext.broadcast(ranks)
+    schema = _schema(trees.drop(edits_col), f"{_TREE}, n_tokens_before long, n_edits long, n_chars_encoded long")
+
+    def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = PieceCounter(shared.value)
+        for batch in batches:
+            texts, after, told = [], [], []
+            columns = (batch.column(name) for name in (text_col, "leaf_chars", "leaf_tokens", edits_col))
+            for text, chars, tokens, edits in zip(*columns):
+                text = text.as_py()
+                tree = TokenTree(text or "", counter, list(zip(chars.as_py(), tokens.as_py())))
+                before = tree.tokens
+                changes = [(e["start"], e["end"], e["text"] or "") for e in edits.as_py() or []
+                           if e and e["start"] is not None and e["end"] is not None]
+                if changes:
+                    tree.edit(changes)
+                    text = tree.text
+                texts.append(text)
+                after.append((tree.tokens, tree.leaves))
+                told.append((before, len(changes), tree.encoded))
+            counts = (pa.array(column, pa.int64()) for column in (zip(*told) if told else [()] * 3))
+            yield _with_columns(batch, {text_col: pa.array(texts, batch.column(text_col).type), **_tree_columns(after),
+                                        **dict(zip(("n_tokens_before", "n_edits", "n_chars_encoded"), counts))}, schema.names)
+
+    return trees.mapInArrow(change, schema)
+
+
+def _counts(edited: DataFrame) -> DataFrame:
+    return edited.select("doc_id", F.col("n_tokens_before").alias("n_tokens"), "n_edits", F.col("n_tokens").alias("n_tokens_edited"), "n_chars_encoded")
+
+
+def count_tokens(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text", edits_col: str = "edits") -> DataFrame:
+    """``doc_id, n_tokens, n_edits, n_tokens_edited, n_chars_encoded`` for every row of ``docs``, keeping no trees.
+
+    Edits and NULLs are treated as by ``edit_trees``.
+    """
+    given = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(edits_col).alias("edits"))
+    return _counts(edit_trees(token_trees(given, ranks), ranks))
 
 
 def repeated_lines(text: str | None) -> list[dict]:
@@ -184,6 +272,12 @@ def _repeated_lines(texts: pd.Series) -> pd.Series:
 
 
 def token_counts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of every document in the ``documents`` table, before and after its repeated lines are deleted."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return count_tokens(docs.withColumn("edits", _repeated_lines("text")), read_ranks())
+    """Tokens of every document in the ``documents`` table, before and after its repeated lines are deleted.
+
+    The texts are encoded once and stored with their trees; the edits then work on what is stored.
+    """
+    scratch, ranks = Scratch(spark, "token-trees"), read_ranks()
+    trees = scratch.store(token_trees(read_table(spark, folder, "documents").select("doc_id", "text"), ranks), "trees")
+    counts = scratch.store(_counts(edit_trees(trees.withColumn("edits", _repeated_lines("text")), ranks)), "counts")
+    scratch.drop("trees")
+    return counts

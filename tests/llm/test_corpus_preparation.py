@@ -231,6 +231,52 @@ def test_edited_counts_equal_a_fresh_encoding():
             assert tree.tokens == len(counter.encoding.encode_ordinary(tree.text))
 
 
+def test_many_edits_at_once_equal_a_fresh_encoding():
+    counter = token_counts.PieceCounter(token_counts.read_ranks())
+    parts = ["a", "word", " ", "  ", "\n", "'re", "'", "12", "é", "𝛼", "!?", "\t ", "x" * 30]
+    rng = random.Random(5)
+    for _ in range(600):
+        text = "".join(rng.choices(parts, k=rng.choice([0, 1, 5, 300, 1500])))
+        tree = token_counts.TokenTree(text, counter)
+        for _ in range(3):
+            # The leaves as a later run reads them.
+            tree = token_counts.TokenTree(tree.text, counter, tree.leaves)
+            text, cuts = tree.text, sorted(rng.choices(range(len(tree.text) + 1), k=2 * rng.randint(0, 12)))
+            edits = [(a, b, "".join(rng.choices(parts, k=rng.choice([0, 0, 1, 3, 200])))) for a, b in zip(cuts[::2], cuts[1::2])]
+            tree.edit(rng.sample(edits, len(edits)) if len({e[:2] for e in edits}) == len(edits) else edits)
+            at, want = 0, ""
+            for a, b, new in sorted(edits, key=lambda e: e[:2]):
+                want, at = want + text[at:a] + new, b
+            want += text[at:]
+            assert tree.text == want and tree.tokens == token_counts.TokenTree(want, counter).tokens
+            assert tree.sums[1] == tuple(map(sum, zip((0, 0), *tree.leaves)))
+
+
+def test_stored_trees_encode_only_edited_places(spark, scratch):
+    ranks, texts = token_counts.read_ranks(), [prose(1, 20000), prose(2, 50), "", None]
+    frame = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, n_tokens string")
+    token_counts.token_trees(frame, ranks).write.parquet(f"{scratch}/trees")
+    edits = F.expr("array(struct(10 start, 14 end, 'new' text), struct(50000 start, 50000 end, 'more' text), NULL)").cast(token_counts.ArrayType(token_counts.EDIT))
+    edited = token_counts.edit_trees(spark.read.parquet(f"{scratch}/trees").withColumn("edits", F.when(F.col("doc_id") != 3, edits)), ranks)
+    edited.write.parquet(f"{scratch}/edited")
+    rows = {r.doc_id: r for r in spark.read.parquet(f"{scratch}/edited").collect()}
+    assert rows[0].text == texts[0][:10] + "new" + texts[0][14:50000] + "more" + texts[0][50000:]
+    assert rows[1].text == texts[1][:10] + "new" + texts[1][14:] + "more" and rows[2].text == "newmore" and rows[3].text is None
+    assert 0 < rows[0].n_chars_encoded < 2000 and [rows[i].n_edits for i in range(4)] == [2, 2, 2, 0]
+    fresh = token_counts.token_trees(spark.read.parquet(f"{scratch}/edited").select("doc_id", "text"), ranks).collect()
+    assert {r.doc_id: r.n_tokens for r in fresh} == {i: r.n_tokens for i, r in rows.items()}
+
+
+def test_time_of_edits_follows_the_length():
+    counter, line = token_counts.PieceCounter(token_counts.read_ranks()), "the same line of some words"
+    text = "\n".join([line] * 40000)
+    edits = [(e["start"], e["end"], e["text"]) for e in token_counts.repeated_lines(text)]
+    tree, began = token_counts.TokenTree(text, counter), time.process_time()
+    tree.edit(edits)
+    assert time.process_time() - began < 3
+    assert tree.text == line and tree.encoded <= 2 * len(text)
+
+
 def test_language_model_tells_held_out_prose_from_junk(spark):
     good, bad = [prose(i, 80) for i in range(400)], ["".join(random.Random(i).choices("#$%XQZ| ", k=300)) for i in range(50)]
     docs = documents(spark, good + bad)
