@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termrank.functions.ranking import DEFAULT_K, effective_k, ranking_order
+from termrank.operators import blocks
 from termrank.operators.index import (
     Corpus, document_frequency, document_norms, for_split_join, n_docs_value, remove_stopwords, term_frequency, tfidf, tokenize,
 )
@@ -178,6 +179,17 @@ def score_values(values: DataFrame, query: DataFrame, keys: Sequence[str] = (),
     return scored.filter(F.col("score").isNotNull() & (F.col("score") != 0))
 
 
+def answer_values(values: DataFrame, query: DataFrame, requests: DataFrame, norms: DataFrame | None = None) -> DataFrame:
+    """``query_id, rank, doc_id, score``: the first k documents of each request, straight from TF-IDF rows.
+
+    ``query`` holds ``query_id, term, query_weight``, ``requests`` at least ``query_id, k``.
+    Scores are those of ``score_values``, but only the best of a block of documents
+    leave its task, so that what is shuffled doesn't grow with requests times documents.
+    """
+    best = blocks.best_in_blocks(values, query, requests, norms).join(requests.select("query_id", "k"), "query_id")
+    return first_ranked(best, ["query_id"], F.col("k"), max_k=largest_k(requests)).select("query_id", "rank", "doc_id", "score")
+
+
 def corpus_values(corpus: Corpus, stopwords: DataFrame | None) -> DataFrame:
     """TF-IDF rows (``doc_id, term, tf, df, tfidf``) of a corpus with a stop list removed."""
     tokens = tokenize(corpus)

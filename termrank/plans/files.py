@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termrank.operators import blocks
 from termrank.operators import index as ix
 from termrank.operators import search as sr
 from termrank.plans import runs
@@ -189,10 +190,7 @@ def main_values(spark: SparkSession, folder: str) -> DataFrame:
 def top_k(spark: SparkSession, folder: str) -> DataFrame:
     """``query_id, rank, doc_id, score``: each request's first k documents against the standing index."""
     reqs = requests(spark, folder)
-    scores = sr.score_values(main_values(spark, folder), request_weights(spark, folder, reqs), keys=["query_id"])
-    scores = scores.join(reqs.select("query_id", "k"), "query_id")
-    top = sr.first_ranked(scores, ["query_id"], F.col("k"), max_k=sr.largest_k(reqs))
-    return top.select("query_id", "rank", "doc_id", "score")
+    return sr.answer_values(main_values(spark, folder), request_weights(spark, folder, reqs), reqs)
 
 
 def batch_search_files(spark: SparkSession, folder: str, out: str | None = None, overwrite: bool = False) -> DataFrame:
