@@ -12,6 +12,7 @@ from tests.oracle import as_multiset, data_dir
 
 JOBS = [
     files.top_k,
+    files.batch_search_files,
 ]
 
 
