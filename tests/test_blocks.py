@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from termrank.operators import blocks
 from termrank.operators import search as sr
-from termrank.plans import changes, files
+from termrank.plans import changes, files, requests
 from tests.oracle import as_multiset, data_dir
 
 JOBS = [
     files.top_k,
     files.batch_search_files,
     changes.changed_corpus_search,
+    requests.free_text_query_search,
 ]
 
 
