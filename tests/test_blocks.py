@@ -15,6 +15,7 @@ JOBS = [
     files.batch_search_files,
     changes.changed_corpus_search,
     requests.free_text_query_search,
+    requests.search_documents_batch,
 ]
 
 
