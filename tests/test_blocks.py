@@ -16,6 +16,7 @@ JOBS = [
     changes.changed_corpus_search,
     requests.free_text_query_search,
     requests.search_documents_batch,
+    requests.stoplist_ranking_overlap,
 ]
 
 
