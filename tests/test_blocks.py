@@ -17,6 +17,7 @@ JOBS = [
     requests.free_text_query_search,
     requests.search_documents_batch,
     requests.stoplist_ranking_overlap,
+    requests.empty_result_queries,
 ]
 
 
