@@ -18,6 +18,7 @@ JOBS = [
     requests.search_documents_batch,
     requests.stoplist_ranking_overlap,
     requests.empty_result_queries,
+    requests.client_query_stats,
 ]
 
 
