@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termrank.operators import blocks
 from termrank.operators import search as sr
-from termrank.plans import changes, files, requests
+from termrank.plans import answers, changes, files, requests
 from tests.oracle import as_multiset, data_dir
 
 JOBS = [
@@ -19,6 +19,7 @@ JOBS = [
     requests.stoplist_ranking_overlap,
     requests.empty_result_queries,
     requests.client_query_stats,
+    answers.search_with_snippets,
 ]
 
 
