@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termrank.operators import blocks
 from termrank.operators import search as sr
 from termrank.plans import answers, changes, files, requests
+from termrank.streaming import jobs
 from tests.oracle import as_multiset, data_dir
 
 JOBS = [
@@ -20,6 +21,7 @@ JOBS = [
     requests.empty_result_queries,
     requests.client_query_stats,
     answers.search_with_snippets,
+    jobs.stream_query_answers,
 ]
 
 
