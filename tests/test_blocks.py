@@ -22,6 +22,7 @@ JOBS = [
     requests.client_query_stats,
     answers.search_with_snippets,
     jobs.stream_query_answers,
+    answers.monthly_search_replay,
 ]
 
 
