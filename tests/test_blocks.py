@@ -23,6 +23,7 @@ JOBS = [
     answers.search_with_snippets,
     jobs.stream_query_answers,
     answers.monthly_search_replay,
+    answers.expanded_query_search,
 ]
 
 
