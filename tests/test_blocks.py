@@ -24,6 +24,7 @@ JOBS = [
     jobs.stream_query_answers,
     answers.monthly_search_replay,
     answers.expanded_query_search,
+    answers.corrected_query_search,
     files.score_documents,
 ]
 
