@@ -74,3 +74,10 @@ def test_posting_lists_hold_the_counts_in_order(spark):
     counts = files.term_frequency_files(spark, data_dir(FOLDER)).select("term", "doc_id", "tf").collect()
     assert sorted((r.term, *p) for r in lists for p in r.postings) == sorted(map(tuple, counts)) != []
     assert all([p.doc_id for p in r.postings] == sorted(p.doc_id for p in r.postings) for r in lists)
+
+
+def test_stored_lines_are_shuffled_once(spark):
+    lines = [(1, "a", "t@d\t2"), (1, "b", "t@d\t2"), (1, "a", "u@d\t1"), (1, "b", "u@d\t3"), (3, "c", "t@d\tNaN"), (3, "c", "v@d\t0.5"), (3, "c", "v@d\tNaN")]
+    read = st.parse_stage_lines(spark.createDataFrame(lines, "stage int, stage_file string, line string"))
+    assert read._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, read.collect())) == [(1, "d", "t", 2.0), (3, "d", "t", None)]
