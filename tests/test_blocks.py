@@ -25,6 +25,7 @@ JOBS = [
     answers.monthly_search_replay,
     answers.expanded_query_search,
     answers.corrected_query_search,
+    answers.copy_free_search,
     files.score_documents,
 ]
 
