@@ -56,3 +56,10 @@ def test_blocks_hold_the_first_documents_of_every_request(spark, monkeypatch):
     # Far fewer rows than matches leave the blocks.
     assert blocks.best_in_blocks(values, query, requests).count() < scores.count()
     assert as_multiset(blocks.best_in_blocks(values, query).collect()) == as_multiset(scores.collect())
+
+
+def test_both_stop_lists_share_one_pass_over_the_index(spark, monkeypatch):
+    calls, best = [], blocks.best_in_blocks
+    monkeypatch.setattr(blocks, "best_in_blocks", lambda *args: calls.append(1) or best(*args))
+    assert requests.stoplist_ranking_overlap(spark, data_dir("sf0.001")).count()
+    assert len(calls) == 1
