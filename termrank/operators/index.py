@@ -12,10 +12,12 @@ Shapes (key columns first):
 Skew: one document or one term may hold a large share of all rows. Every
 grouping here is an aggregate with a map-side partial step (counts, df and norms
 shrink before their shuffle). Two joins put a per-term or per-document value back
-onto the rows. Spark broadcasts the values when their measured size allows. If
-not, adaptive execution splits a hot key's rows over several tasks, but only
-where both sides are shuffled for the join alone; ``for_split_join`` sees to
-that, since the values come out of an aggregate already grouped by the key.
+onto the rows. Whole indexes store their counts first, so that the values are
+known before the join and are sent to every task if they are few enough
+(``for_known_join``); the rows are then never shuffled again. If not, adaptive
+execution splits a hot key's rows over several tasks, but only where both sides
+are shuffled for the join alone; ``for_split_join`` sees to that, since the
+values come out of an aggregate already grouped by the key.
 """
 
 from __future__ import annotations
@@ -26,6 +28,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termrank.functions.terms import terms_of
+from termrank.session import stored
+
+# Per-term or per-document values of up to this many rows (some 100 MB) are sent to every task.
+MOST_SENT = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -134,12 +140,26 @@ def for_split_join(values: DataFrame) -> DataFrame:
     return values.hint("rebalance")
 
 
+def for_known_join(values: DataFrame) -> DataFrame:
+    """``values`` for every task if they have few enough rows; else as in ``for_split_join``."""
+    return F.broadcast(values) if values.count() <= MOST_SENT else for_split_join(values)
+
+
 def tfidf(counts: DataFrame, doc_freq: DataFrame, n_docs: Column) -> DataFrame:
     """Stage 2: ``(1 + ln tf) * ln(N / df)`` for every stage-1 row.
 
     A term found in every document gets 0 and keeps its rows.
     """
-    return counts.join(for_split_join(doc_freq), "term").select(
+    return _tfidf(counts, for_split_join(doc_freq), n_docs)
+
+
+def stored_tfidf(counts: DataFrame, n_docs: Column) -> DataFrame:
+    """Stage 2 over stored counts, which later steps can read any number of times without a shuffle."""
+    return _tfidf(counts, for_known_join(stored(document_frequency(counts), "frequencies")), n_docs)
+
+
+def _tfidf(counts: DataFrame, doc_freq: DataFrame, n_docs: Column) -> DataFrame:
+    return counts.join(doc_freq, "term").select(
         "doc_id", "term", "tf", "df",
         ((F.lit(1.0) + F.ln(F.col("tf").cast("double"))) * idf(n_docs, F.col("df"))).alias("tfidf"),
     )
@@ -157,8 +177,8 @@ def l2_normalize(weights: DataFrame, norms: DataFrame | None = None, value: str
     must happen after this step.
     """
     if norms is None:
-        norms = document_norms(weights, value)
-    return weights.join(for_split_join(norms), "doc_id").withColumn("weight", F.try_divide(F.col(value), F.col("norm"))).drop("norm")
+        norms = for_split_join(document_norms(weights, value))
+    return weights.join(norms, "doc_id").withColumn("weight", F.try_divide(F.col(value), F.col("norm"))).drop("norm")
 
 
 def index_from_tokens(tokens: DataFrame, n_docs: Column) -> DataFrame:
@@ -169,8 +189,8 @@ def index_from_tokens(tokens: DataFrame, n_docs: Column) -> DataFrame:
 
 def index_from_counts(counts: DataFrame, n_docs: Column) -> DataFrame:
     """Jobs 2-3 from stage-1 counts."""
-    values = tfidf(counts, document_frequency(counts), n_docs)
-    return l2_normalize(values).select("doc_id", "term", "tf", "df", "tfidf", "weight")
+    values = stored_tfidf(stored(counts, "counts"), n_docs)
+    return l2_normalize(values, for_known_join(document_norms(values))).select("doc_id", "term", "tf", "df", "tfidf", "weight")
 
 
 def build_index(corpus: Corpus, stopwords: DataFrame | None = None) -> DataFrame:

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from termrank.functions.ranking import DEFAULT_K, effective_k, ranking_order
 from termrank.operators import blocks
 from termrank.operators.index import (
-    Corpus, document_frequency, document_norms, for_split_join, n_docs_value, remove_stopwords, term_frequency, tfidf, tokenize,
+    Corpus, document_frequency, document_norms, for_split_join, n_docs_value, remove_stopwords, stored_tfidf, term_frequency, tfidf, tokenize,
 )
 from termrank.operators.ordering import positions
+from termrank.session import stored
 
 # Number of buckets a hot group (one query matching very many documents) is
 # split into before its top rows are picked.
@@ -193,18 +194,28 @@ def answer_values(values: DataFrame, query: DataFrame, requests: DataFrame, norm
     leave its task, so that what is shuffled doesn't grow with requests times documents.
     """
     best = blocks.best_in_blocks(values, query, requests, norms, families).join(requests.select("query_id", "k"), "query_id")
-    most = largest_k(requests)
-    top = first_ranked(best, ["query_id"], F.col("k"), max_k=most, buckets=1 if most <= FEW else SALT_BUCKETS)
-    return top.select("query_id", "rank", "doc_id", "score")
+    return first_of_requests(best, largest_k(requests)).select("query_id", "rank", "doc_id", "score")
 
 
-def corpus_values(corpus: Corpus, stopwords: DataFrame | None) -> DataFrame:
-    """TF-IDF rows (``doc_id, term, tf, df, tfidf``) of a corpus with a stop list removed."""
+def first_of_requests(scores: DataFrame, most: int) -> DataFrame:
+    """The first ``k`` (at most ``most``) rows of each ``query_id``, where a request's rows of one document block lie together.
+
+    Every task cuts a request's rows to the largest k before the shuffle, so few of them meet in one task.
+    """
+    return first_ranked(scores, ["query_id"], F.col("k"), max_k=most, buckets=1 if most <= FEW else SALT_BUCKETS)
+
+
+def corpus_counts(corpus: Corpus, stopwords: DataFrame | None) -> DataFrame:
+    """Stage-1 counts of a corpus with a stop list removed."""
     tokens = tokenize(corpus)
     if stopwords is not None:
         tokens = remove_stopwords(tokens, stopwords)
-    counts = term_frequency(tokens)
-    return tfidf(counts, document_frequency(counts), n_docs_value(corpus))
+    return term_frequency(tokens)
+
+
+def corpus_values(corpus: Corpus, stopwords: DataFrame | None) -> DataFrame:
+    """TF-IDF rows (``doc_id, term, tf, df, tfidf``) of a corpus with a stop list removed, over stored counts."""
+    return stored_tfidf(stored(corpus_counts(corpus, stopwords), "counts"), n_docs_value(corpus))
 
 
 def search(corpus: Corpus, stopwords: DataFrame | None, query: DataFrame | Iterable[str],
@@ -217,4 +228,5 @@ def search(corpus: Corpus, stopwords: DataFrame | None, query: DataFrame | Itera
     if not isinstance(query, DataFrame):
         query = term_frame(corpus.documents.sparkSession, query)
     weights = query_weights(query.select("term"), weighted)
-    return top_k(score_values(corpus_values(corpus, stopwords), weights), k)
+    counts = corpus_counts(corpus, stopwords)
+    return top_k(score_values(tfidf(counts, document_frequency(counts), n_docs_value(corpus)), weights), k)

@@ -62,9 +62,7 @@ def main_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def unstopped_index(spark: SparkSession, folder: str) -> DataFrame:
     """TF-IDF rows of the folder with no stop list removed; serves every list (see operators.batch)."""
-    c = corpus(spark, folder)
-    cnt = ix.term_frequency(ix.tokenize(c))
-    return ix.tfidf(cnt, ix.document_frequency(cnt), ix.n_docs_value(c))
+    return sr.corpus_values(corpus(spark, folder), None)
 
 
 def requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,14 +128,12 @@ def posting_lists_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def tfidf_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stage 2: ``doc_id, term, tfidf``."""
-    return main_index(spark, folder).select("doc_id", "term", "tfidf")
+    return main_values(spark, folder).select("doc_id", "term", "tfidf")
 
 
 def document_norms_files(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, norm`` over all terms of each document that has a term."""
-    cnt = counts(spark, folder)
-    values = ix.tfidf(cnt, ix.document_frequency(cnt), n_docs(spark, folder))
-    return ix.document_norms(values)
+    return ix.document_norms(main_values(spark, folder))
 
 
 def l2_normalize_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,9 +184,11 @@ def main_values(spark: SparkSession, folder: str) -> DataFrame:
     return sr.corpus_values(corpus(spark, folder), main_stop_terms(spark, folder))
 
 
-def top_k(spark: SparkSession, folder: str) -> DataFrame:
-    """``query_id, rank, doc_id, score``: each request's first k documents against the standing index."""
+def top_k(spark: SparkSession, folder: str, most: int | None = None) -> DataFrame:
+    """``query_id, rank, doc_id, score``: each request's first k documents (``most`` at most, if given) against the standing index."""
     reqs = requests(spark, folder)
+    if most is not None:
+        reqs = reqs.withColumn("k", F.least("k", F.lit(most)))
     return sr.answer_values(main_values(spark, folder), request_weights(spark, folder, reqs), reqs)
 
 

@@ -93,8 +93,8 @@ def store_index(spark: SparkSession, corpus: ix.Corpus, stopwords: DataFrame | N
     _stage(spark, out, "corpus_size", lambda: spark.range(1).select(F.lit(n_docs).alias("n_docs")), resume, replace, source)
     stage1 = _stage(spark, out, "stage1", lambda: ix.term_frequency(tokens), resume, replace, source)
     n = F.lit(n_docs)
-    stage2 = _stage(spark, out, "stage2", lambda: ix.tfidf(stage1, ix.document_frequency(stage1), n), resume, replace, source)
-    stage3 = _stage(spark, out, "stage3", lambda: ix.l2_normalize(stage2).select(
+    stage2 = _stage(spark, out, "stage2", lambda: ix.stored_tfidf(stage1, n), resume, replace, source)
+    stage3 = _stage(spark, out, "stage3", lambda: ix.l2_normalize(stage2, ix.for_known_join(ix.document_norms(stage2))).select(
         "doc_id", "term", "tf", "df", "tfidf", "weight"), resume, replace, source)
     for s, table in ((1, stage1), (2, stage2), (3, stage3)):
         st.write_stage(table, f"{out}/stage{s}", s, overwrite=replace)

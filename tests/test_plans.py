@@ -51,3 +51,11 @@ def test_tokens_computed_once_for_index(spark):
     plan = plan_of(df)
     # Later branches reuse the first shuffle of the counts instead of tokenizing again.
     assert "ReusedExchange" in plan
+
+
+def test_index_rows_are_not_shuffled_once_counted(spark):
+    """Frequencies and norms come to the stored counts, not the other way round."""
+    for df in (files.tfidf_files(spark, data_dir("sf0.001")), files.main_index(spark, data_dir("sf0.001"))):
+        df.collect()
+        plan = plan_of(df).split("== Initial Plan ==")[0]
+        assert "SortMergeJoin" not in plan and "hashpartitioning(term" not in plan
