@@ -239,4 +239,4 @@ def stage_text_roundtrip(spark: SparkSession, folder: str, out: str | None = Non
     paths = {s: f"{out}/stage{s}" for s in (1, 2, 3)}
     for s, path in paths.items():
         st.write_stage(index, path, s)
-    return st.read_stage_files(spark, paths)
+    return st.read_stage_files(spark, paths, repeated=False)

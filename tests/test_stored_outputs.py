@@ -1,5 +1,7 @@
 """Jobs that store their results: what they leave in the output folder says the same as what they return."""
 
+import os
+
 import pytest
 
 from termrank.plans import changes, documents, files, runs, stored
@@ -81,3 +83,16 @@ def test_stored_lines_are_shuffled_once(spark):
     read = st.parse_stage_lines(spark.createDataFrame(lines, "stage int, stage_file string, line string"))
     assert read._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert sorted(map(tuple, read.collect())) == [(1, "d", "t", 2.0), (3, "d", "t", None)]
+
+
+def test_stage_text_takes_less_disk_than_its_lines(spark, scratch):
+    files.stage_text_roundtrip(spark, data_dir("sf0.001"), f"{scratch}/stages")
+    for stage in (1, 2, 3):
+        path = f"{scratch}/stages/stage{stage}"
+        stored = sum(os.path.getsize(os.path.join(path, name)) for name in os.listdir(path) if name.startswith("part-"))
+        assert 0 < 2 * stored < sum(len(line) + 1 for line in lines(spark, path))
+
+
+def test_text_just_written_is_read_without_a_shuffle(spark, scratch):
+    read = files.stage_text_roundtrip(spark, data_dir("sf0.001"), f"{scratch}/stages")
+    assert "Exchange" not in read._jdf.queryExecution().executedPlan().toString()
