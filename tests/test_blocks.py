@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termrank.operators import blocks
 from termrank.operators import search as sr
-from termrank.plans import answers, changes, files, requests
+from termrank.plans import answers, changes, files, requests, stored
 from termrank.streaming import jobs
 from tests.oracle import as_multiset, data_dir
 
@@ -27,6 +27,7 @@ JOBS = [
     answers.corrected_query_search,
     answers.copy_free_search,
     files.score_documents,
+    stored.query_stored_index,
 ]
 
 
@@ -63,3 +64,12 @@ def test_both_stop_lists_share_one_pass_over_the_index(spark, monkeypatch):
     monkeypatch.setattr(blocks, "best_in_blocks", lambda *args: calls.append(1) or best(*args))
     assert requests.stoplist_ranking_overlap(spark, data_dir("sf0.001")).count()
     assert len(calls) == 1
+
+
+def test_all_scores_of_few_documents_are_shared_among_tasks(spark):
+    values = spark.range(4000).select(F.concat(F.lit("d"), "id").alias("doc_id"), F.explode(F.sequence(F.lit(3), F.lit(4))).alias("term"), F.lit(-1.5).alias("tfidf"))
+    query = spark.createDataFrame([(1, 3, 2), (2, 4, 1)], "query_id long, term int, query_weight long")
+    norms = values.select("doc_id", F.array(F.lit(1.0)).alias("norms")).distinct()
+    scores = blocks.best_in_blocks(values, query, None, norms)
+    assert scores.groupBy("query_id", "score").count().orderBy("query_id").collect() == [(1, -3.0, 4000), (2, -1.5, 4000)]
+    assert scores.rdd.getNumPartitions() > 1
