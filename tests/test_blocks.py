@@ -66,6 +66,13 @@ def test_both_stop_lists_share_one_pass_over_the_index(spark, monkeypatch):
     assert len(calls) == 1
 
 
+def test_first_document_tells_that_a_request_has_an_answer(spark, monkeypatch):
+    asked, best = [], blocks.best_in_blocks
+    monkeypatch.setattr(blocks, "best_in_blocks", lambda *args: asked.append(args[2]) or best(*args))
+    requests.empty_result_queries(spark, data_dir("sf0.001"))
+    assert asked[0].agg(F.max("k")).first()[0] == 1
+
+
 def test_all_scores_of_few_documents_are_shared_among_tasks(spark):
     values = spark.range(4000).select(F.concat(F.lit("d"), "id").alias("doc_id"), F.explode(F.sequence(F.lit(3), F.lit(4))).alias("term"), F.lit(-1.5).alias("tfidf"))
     query = spark.createDataFrame([(1, 3, 2), (2, 4, 1)], "query_id long, term int, query_weight long")
