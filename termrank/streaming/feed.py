@@ -77,7 +77,7 @@ def run_index_deltas(spark: SparkSession, changes: DataFrame, corpus: ix.Corpus,
     """
     base_counts, base_docs = f"{out}/base/counts", f"{out}/base/documents"
     if not is_complete(spark, base_docs):
-        ix.term_frequency(ix.remove_stopwords(ix.tokenize(corpus), stop_terms)).write.mode("overwrite").parquet(base_counts)
+        ix.corpus_counts(corpus, stop_terms).write.mode("overwrite").parquet(base_counts)
         corpus.documents.write.mode("overwrite").parquet(base_docs)
     order = F.struct("changed_at", "change_id")
 
