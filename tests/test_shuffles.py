@@ -43,3 +43,8 @@ def test_terms_are_counted_where_repeated_lines_are_found(spark, monkeypatch, lo
     assert found.segments.count() == 4 and found.documents.count() == 3
     whole = plan(index.term_frequency(index.tokenize(found.parts[0])))
     assert not [line for line in whole.splitlines() if "Exchange hashpartitioning" in line and "term" in line]
+
+
+def test_numbers_of_terms_reach_the_values_without_a_shuffle(spark, no_small_tables):
+    values = spark.createDataFrame([("a", "red", 1.0), ("b", "fox", 2.0)], "doc_id string, term string, tfidf double")
+    assert "BroadcastHashJoin" in plan(values.join(blocks._numbered(values), "term"))
