@@ -48,3 +48,11 @@ def test_terms_are_counted_where_repeated_lines_are_found(spark, monkeypatch, lo
 def test_numbers_of_terms_reach_the_values_without_a_shuffle(spark, no_small_tables):
     values = spark.createDataFrame([("a", "red", 1.0), ("b", "fox", 2.0)], "doc_id string, term string, tfidf double")
     assert "BroadcastHashJoin" in plan(values.join(blocks._numbered(values), "term"))
+
+
+def test_first_copies_are_picked_without_a_shuffle(spark, no_small_tables):
+    rows = spark.createDataFrame([("a", "red"), ("b", "red"), ("c", "fox")], "doc_id string, term string")
+    groups = spark.createDataFrame([("a", "a"), ("b", "a"), ("c", "c")], "doc_id string, group_id string")
+    firsts = similarity._firsts(rows, groups)
+    assert sorted(row.doc_id for row in firsts.collect()) == ["a", "c"]
+    assert "BroadcastHashJoin" in plan(firsts)
