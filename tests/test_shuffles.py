@@ -56,3 +56,10 @@ def test_first_copies_are_picked_without_a_shuffle(spark, no_small_tables):
     firsts = similarity._firsts(rows, groups)
     assert sorted(row.doc_id for row in firsts.collect()) == ["a", "c"]
     assert "BroadcastHashJoin" in plan(firsts)
+
+
+def test_delivered_lines_are_read_without_a_shuffle(spark):
+    listing, delivered = tables(spark)
+    lines = corpus.delivered_lines(F.broadcast(listing), delivered)
+    assert lines.count() == 5 and lines.filter(F.col("doc_id") == "a.txt").distinct().count() == 2
+    assert "Exchange hashpartitioning" not in plan(lines)
